@@ -31,14 +31,12 @@ DAG_ID = "league_ingestion"
 SOURCE = "league_api"
 
 
-def ledger_state(events: DataFrame) -> DataFrame:
-    """Current state of every run, one row per run_id.
+def fold_events(events: DataFrame) -> DataFrame:
+    """Fold events per run into (run_id, o, c): its earliest open and its deciding closing event.
 
-    The earliest open event gives dag_id, source, endpoint and started_at.
-    The latest closing event (close or fail) decides status, finished_at,
-    records_fetched and error_message; at equal times a fail beats a close,
-    and among closes the larger count wins.  Without a closing event the run
-    is still running.  Repeated events change nothing.
+    Only ``min`` and ``max`` over structs are used, so the fold is
+    associative, ignores repeated events and does not depend on arrival
+    order; the same expression runs in batch and as streaming state.
     """
     ev = F.col("event")
     opened = F.min(
@@ -64,7 +62,11 @@ def ledger_state(events: DataFrame) -> DataFrame:
             ),
         )
     )
-    folded = events.groupBy("run_id").agg(opened.alias("o"), closed.alias("c"))
+    return events.groupBy("run_id").agg(opened.alias("o"), closed.alias("c"))
+
+
+def finish_state(folded: DataFrame) -> DataFrame:
+    """Turn folded (run_id, o, c) rows into the nine ledger columns."""
     return folded.select(
         "run_id",
         F.col("o.dag_id").alias("dag_id"),
@@ -82,6 +84,18 @@ def ledger_state(events: DataFrame) -> DataFrame:
     )
 
 
+def ledger_state(events: DataFrame) -> DataFrame:
+    """Current state of every run, one row per run_id.
+
+    The earliest open event gives dag_id, source, endpoint and started_at.
+    The latest closing event (close or fail) decides status, finished_at,
+    records_fetched and error_message; at equal times a fail beats a close,
+    and among closes the larger count wins.  Without a closing event the run
+    is still running.  Repeated events change nothing.
+    """
+    return finish_state(fold_events(events))
+
+
 def open_events(runs: DataFrame, now: datetime) -> DataFrame:
     """Ledger events for opened runs (run_id, dag_id, source, endpoint)."""
     return runs.select(

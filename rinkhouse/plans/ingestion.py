@@ -162,7 +162,7 @@ def daily_ingestion(
     opened = report.select(
         "run_id", F.lit(dag_id).alias("dag_id"), F.lit(source).alias("source"), "endpoint"
     )
-    append_batch(L.open_events(opened, now), warehouse.run_events, f"{batch_id}-open")
+    append_batch(L.open_events(opened, now), warehouse.run_events, batch_id, partition_by=["event"])
 
     landed = identified.filter("well_formed").select(
         F.col("payload_id").alias("id"),
@@ -186,7 +186,7 @@ def daily_ingestion(
     events = L.close_events(closing.filter(F.col("status") == "success")).unionByName(
         L.fail_events(closing.filter(F.col("status") == "failed"))
     )
-    append_batch(events, warehouse.run_events, f"{batch_id}-close")
+    append_batch(events, warehouse.run_events, batch_id, partition_by=["event"])
     return report.select(*OUTCOME_COLUMNS)
 
 

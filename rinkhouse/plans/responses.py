@@ -24,7 +24,10 @@ from rinkhouse.session import configure, new_location
 from rinkhouse.sources.files import FeedTables
 from rinkhouse.sources.storage import append_batch
 
-RUN_ORDER = [F.coalesce(F.col("fetched_at"), F.col("_now")), F.col("request_id"), F.col("attempt")]
+
+
+def _run_order():
+    return [F.coalesce(F.col("fetched_at"), F.col("_now")), F.col("request_id"), F.col("attempt")]
 
 
 def read_responses_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -54,7 +57,7 @@ def parse_payloads_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def _runs(responses: DataFrame, now: datetime, start: int) -> DataFrame:
     """One run per distinct response, ids after ``start`` in (fetched_at or now, request_id, attempt) order."""
     staged = distinct_responses(responses).withColumn("_now", ts_literal(now))
-    return assign_ids(staged, RUN_ORDER, "run_id", start=start + 1).drop("_now")
+    return assign_ids(staged, _run_order(), "run_id", start=start + 1).drop("_now")
 
 
 def open_runs(

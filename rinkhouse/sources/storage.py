@@ -40,7 +40,7 @@ def append_batch(
     """Write ``df`` as batch ``batch_id`` of the table at ``path``; a replay overwrites it."""
     out = df.withColumn(BATCH, F.lit(batch_id))
     if sort_within:
-        out = out.sortWithinPartitions(*sort_within)
+        out = out.sortWithinPartitions(BATCH, *partition_by, *sort_within)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -62,7 +62,9 @@ def read_batches(
     spark: SparkSession, path: str, schema: T.StructType, exclude_batch: str | None = None
 ) -> DataFrame:
     """Read a batch-partitioned table; an absent table reads as empty."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.StringType())])
+    full = T.StructType(
+        list(schema.fields) + ([] if BATCH in schema.names else [T.StructField(BATCH, T.StringType())])
+    )
     if not _exists(spark, path):
         return spark.createDataFrame([], full).drop(BATCH)
     df = spark.read.schema(full).parquet(path)
