@@ -89,8 +89,11 @@ def assign_serials(
     staged = df.withColumn("_bucket", bucket)
     for i, flag in enumerate(flags):
         staged = staged.withColumn(f"_f{i}", flag.cast("int"))
-    sums = [F.sum(f"_f{i}").alias(f"n{i}") for i in range(len(flags))]
-    counts = {r["_bucket"]: r for r in staged.groupBy("_bucket").agg(*sums).collect()}
+    if bounds:
+        sums = [F.sum(f"_f{i}").alias(f"n{i}") for i in range(len(flags))]
+        counts = {r["_bucket"]: r for r in staged.groupBy("_bucket").agg(*sums).collect()}
+    else:
+        counts = {}
     w = Window.partitionBy("_bucket").orderBy(*keys)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = staged

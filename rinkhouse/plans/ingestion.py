@@ -9,7 +9,8 @@ The job runs in four steps, each a plain Spark write:
 2. Identify.  Run ids and payload ids are assigned in one sorted pass over
    (fetched_at or now, request_id, attempt), starting after the highest ids
    stored by earlier batches.
-3. Write open events, then the landed payloads (partitioned by fetch date),
+3. Write open events, then the landed payloads (partitioned by fetch month,
+   each file sorted by id so row-group statistics prune id and time ranges),
    then the close and fail events last.
 4. Report one row per response.
 
@@ -46,7 +47,7 @@ LANDED_SCHEMA = T.StructType(
         T.StructField("payload", T.VariantType()),
         T.StructField("request_id", T.LongType()),
         T.StructField("attempt", T.IntegerType()),
-        T.StructField("fetch_date", T.DateType()),
+        T.StructField("fetch_month", T.StringType()),
     ]
 )
 
@@ -172,9 +173,9 @@ def daily_ingestion(
         F.col("doc").alias("payload"),
         "request_id",
         "attempt",
-        F.to_date("order_at").alias("fetch_date"),
+        F.date_format("order_at", "yyyy-MM").alias("fetch_month"),
     )
-    append_batch(landed, warehouse.raw_payloads, batch_id, partition_by=["fetch_date"], sort_within=["id"])
+    append_batch(landed, warehouse.raw_payloads, batch_id, partition_by=["fetch_month"], sort_within=["id"])
 
     closing = report.select(
         "run_id",

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from rinkhouse.plans.warehouse import WarehouseBuild
 
-_ZERO = F.lit(0)
 
 
 def points_of(goals: str = "goals", assists: str = "assists"):
-    return F.coalesce(F.col(goals), _ZERO) + F.coalesce(F.col(assists), _ZERO)
+    return F.coalesce(F.col(goals), F.lit(0)) + F.coalesce(F.col(assists), F.lit(0))
 
 
 def with_game(player_stats: DataFrame, games: DataFrame) -> DataFrame:
@@ -49,8 +48,8 @@ def player_career_totals(player_stats: DataFrame, games: DataFrame) -> DataFrame
         F.min("season").alias("first_season"),
         F.max("season").alias("last_season"),
         F.count("*").alias("games"),
-        F.coalesce(F.sum("goals"), _ZERO).cast("long").alias("goals"),
-        F.coalesce(F.sum("assists"), _ZERO).cast("long").alias("assists"),
+        F.coalesce(F.sum("goals"), F.lit(0)).cast("long").alias("goals"),
+        F.coalesce(F.sum("assists"), F.lit(0)).cast("long").alias("assists"),
         F.count_distinct("team_id").cast("int").alias("teams"),
     )
     return agg.select(
@@ -112,7 +111,7 @@ def player_point_streaks(player_stats: DataFrame, games: DataFrame) -> DataFrame
         "season",
         "player_id",
         "games",
-        F.coalesce(F.col("b.length"), _ZERO).cast("int").alias("longest_streak"),
+        F.coalesce(F.col("b.length"), F.lit(0)).cast("int").alias("longest_streak"),
         F.col("b.start").alias("streak_start"),
     )
 

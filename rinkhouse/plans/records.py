@@ -103,7 +103,10 @@ def player_team_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return player_team_history(FeedTables(spark, source_dir).player_records)
 
 
-_RANK_NAMES = F.create_map(F.lit(0), F.lit("scheduled"), F.lit(1), F.lit("live"), F.lit(2), F.lit("final"))
+
+
+def _rank_names():
+    return F.create_map(F.lit(0), F.lit("scheduled"), F.lit(1), F.lit("live"), F.lit(2), F.lit("final"))
 
 
 def game_status_regressions(game_records: DataFrame) -> DataFrame:
@@ -136,7 +139,7 @@ def game_status_regressions(game_records: DataFrame) -> DataFrame:
         "game_id",
         "payload_id",
         "status",
-        F.element_at(_RANK_NAMES, F.col("prior_rank")).alias("prior_status"),
+        F.element_at(_rank_names(), F.col("prior_rank")).alias("prior_status"),
         prior_pid.alias("prior_payload_id"),
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkhouse.functions.text import strict_date
-from rinkhouse.operators.contract import broadcast_if_small, latest_per_key, reference_ok
+from rinkhouse.operators.contract import latest_per_key, reference_ok
 from rinkhouse.operators.ids import assign_ids
 from rinkhouse.operators.payloads import standings_records, with_doc
 from rinkhouse.session import configure, new_location
@@ -49,7 +49,7 @@ def build_teams(team_records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def team_keys(teams: DataFrame) -> DataFrame:
-    return broadcast_if_small(teams.select("team_id"))
+    return teams.select("team_id")
 
 
 def build_players(player_records: DataFrame, teams: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rinkhouse.operators import ledger as L
+from rinkhouse.operators.contract import broadcast_if_small
 from rinkhouse.operators.payloads import standings_records, with_doc
 from rinkhouse.operators.responses import http_ok
 from rinkhouse.functions.json import strict_parse
@@ -135,7 +136,9 @@ def stream_standings_snapshot(
     records = standings_records(with_doc(raw))
     best = records.groupBy(*_SNAP_KEY).agg(F.max(F.struct("id", "position", *_COUNTS, "bad_value")).alias("b"))
     flat = best.select(*_SNAP_KEY, *[F.col(f"b.{c}").alias(c) for c in ["id", "position", *_COUNTS, "bad_value"]])
-    keys = team_keys(teams).select(F.col("team_id").alias("_tid")).withColumn("_known", F.lit(True))
+    keys = broadcast_if_small(
+        team_keys(teams).select(F.col("team_id").alias("_tid")).distinct().withColumn("_known", F.lit(True))
+    )
 
     def checked(batch: DataFrame) -> DataFrame:
         joined = batch.join(keys, batch["team_id"] == keys["_tid"], "left")
