@@ -32,24 +32,36 @@ def _wrapped_ok(wrapped: Column, sentinel: int) -> Column:
     )
 
 
-def strict_parse(body: Column) -> Column:
-    """Parse text as exactly one strict JSON value.
-
-    Returns a struct ``(well_formed boolean, doc variant)``.  Surrounding
-    white space and one leading U+FEFF are allowed; NaN, Infinity, trailing
-    text, truncation and empty or null bodies are malformed.  A repeated key
-    keeps its last value (see ``rinkhouse.session.configure``).  The literal
-    ``null`` is well formed and gives a variant null.
+def with_strict_parse(df, body: str, ok: str = "well_formed", doc: str = "doc"):
+    """Parse the text column ``body`` as exactly one strict JSON value.
+
+    Adds ``ok`` (boolean) and ``doc`` (the decoded variant, null unless ok).
+    Surrounding white space and one leading U+FEFF are allowed; NaN,
+    Infinity, trailing text, truncation and empty or null bodies are
+    malformed.  A repeated key keeps its last value (see
+    ``rinkhouse.session.configure``).  The literal ``null`` is well formed
+    and gives a variant null.
+
+    Every intermediate is its own projected column: Catalyst keeps a costly
+    expression that is referenced several times in its own projection
+    instead of inlining (and re-evaluating) it at each use.
     """
-    text = _strip_bom(body)
-    first = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    second = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",1]")))
-    ok_first = _wrapped_ok(first, 0)
-    ok = F.when(body.isNull(), F.lit(False)).when(
-        ok_first & text.rlike(_SENTINEL_SPOOF), _wrapped_ok(second, 1)
-    ).otherwise(F.coalesce(ok_first, F.lit(False)))
-    doc = F.when(ok, F.try_variant_get(first, "$[0]", "variant"))
-    return F.struct(ok.alias("well_formed"), doc.alias("doc"))
+    text = _strip_bom(F.col(body))
+    staged = df.withColumn("_sp_text", text).withColumn(
+        "_sp_first", F.try_parse_json(F.concat(F.lit("["), F.col("_sp_text"), F.lit(",0]")))
+    )
+    staged = staged.withColumn("_sp_ok1", _wrapped_ok(F.col("_sp_first"), 0)).withColumn(
+        "_sp_spoof", F.col("_sp_text").rlike(_SENTINEL_SPOOF)
+    )
+    second = F.try_parse_json(F.concat(F.lit("["), F.col("_sp_text"), F.lit(",1]")))
+    verdict = (
+        F.when(F.col(body).isNull(), F.lit(False))
+        .when(F.col("_sp_ok1") & F.col("_sp_spoof"), _wrapped_ok(second, 1))
+        .otherwise(F.coalesce(F.col("_sp_ok1"), F.lit(False)))
+    )
+    staged = staged.withColumn(ok, verdict)
+    staged = staged.withColumn(doc, F.when(F.col(ok), F.try_variant_get(F.col("_sp_first"), "$[0]", "variant")))
+    return staged.drop("_sp_text", "_sp_first", "_sp_ok1", "_sp_spoof")
 
 
 def parse_stored(text: Column) -> Column:
@@ -70,23 +82,6 @@ def root_type_of_text(text: Column) -> Column:
     )
 
 
-def variant_kind(value: Column) -> Column:
-    """JSON type of a variant value: object, array, string, number, boolean or null.
-
-    SQL null (a missing path) gives SQL null.
-    """
-    schema = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull(), F.lit(None))
-        .when(F.is_variant_null(value), "null")
-        .when(F.try_variant_get(value, "$", "array<variant>").isNotNull(), "array")
-        .when(F.try_variant_get(value, "$", "map<string,variant>").isNotNull(), "object")
-        .when(schema == "STRING", "string")
-        .when(schema == "BOOLEAN", "boolean")
-        .otherwise("number")
-    )
-
-
 def count_under(doc: Column, key: str, root_is_object: Column) -> Column:
     """Records a document carries under ``key``, as the loader logs them.
 
@@ -109,10 +104,6 @@ def count_under(doc: Column, key: str, root_is_object: Column) -> Column:
     )
 
 
-def doc_is_object(doc: Column) -> Column:
-    return F.coalesce(F.try_variant_get(doc, "$", "map<string,variant>").isNotNull(), F.lit(False))
-
-
 def int_field(value: Column, sql_type: str = "int") -> Column:
     """A JSON integer that fits ``sql_type``; anything else gives null."""
     return F.when(

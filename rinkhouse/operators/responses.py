@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkhouse.functions.json import count_under, root_type_of_text, strict_parse
+from rinkhouse.functions.json import count_under, root_type_of_text, with_strict_parse
 
 RESPONSE_KEY = ["request_id", "attempt"]
 RECORDS_KEY = "standings"
@@ -33,10 +33,7 @@ def with_http_flag(responses: DataFrame) -> DataFrame:
 
 def with_parsed(responses: DataFrame, body: str = "body") -> DataFrame:
     """Add ``well_formed`` and the decoded ``doc`` (variant) for each body."""
-    parsed = strict_parse(F.col(body))
-    return responses.withColumn("_p", parsed).select(
-        "*", F.col("_p.well_formed").alias("well_formed"), F.col("_p.doc").alias("doc")
-    ).drop("_p")
+    return with_strict_parse(responses, body)
 
 
 def parse_payloads(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -53,14 +50,12 @@ def classify(responses: DataFrame, key: str = RECORDS_KEY) -> DataFrame:
     (``http_error``, ``malformed``, ``uncountable`` or null, decided in that
     order).  Parsing and counting run only for HTTP-successful rows.
     """
-    flagged = with_http_flag(responses)
-    parsed = strict_parse(F.when(F.col("http_ok"), F.col("body")))
+    flagged = with_http_flag(responses).withColumn("_ok_body", F.when(F.col("http_ok"), F.col("body")))
     root_is_object = root_type_of_text(F.col("body")) == "object"
     out = (
-        flagged.withColumn("_p", parsed)
-        .withColumn("well_formed", F.col("http_ok") & F.col("_p.well_formed"))
-        .withColumn("doc", F.col("_p.doc"))
-        .drop("_p")
+        with_strict_parse(flagged, "_ok_body")
+        .drop("_ok_body")
+        .withColumn("well_formed", F.col("http_ok") & F.col("well_formed"))
         .withColumn(
             "records",
             F.when(F.col("well_formed"), count_under(F.col("doc"), key, root_is_object)),

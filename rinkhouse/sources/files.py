@@ -21,9 +21,28 @@ def _describe(schema: T.StructType) -> dict[str, str]:
     return {f.name: f.dataType.simpleString() for f in schema.fields}
 
 
+def _data_file_count(spark: SparkSession, path: str, stop_at: int = 2) -> int:
+    """Number of data files at ``path`` (a file or a folder tree), counting up to ``stop_at``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(p, True)
+    n = 0
+    while files.hasNext() and n < stop_at:
+        name = files.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            n += 1
+    return n
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet at ``path`` with ``schema``, refusing files that differ."""
-    stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+    """Read Parquet at ``path`` with ``schema``, refusing files that differ.
+
+    With several files, every footer is checked (schema merging runs as a
+    distributed job over the footers); a single file's footer is read directly.
+    """
+    merge = _data_file_count(spark, path) > 1
+    stored = spark.read.option("mergeSchema", str(merge).lower()).parquet(path).schema
     want, got = _describe(schema), _describe(stored)
     if want != got:
         missing = sorted(set(want) - set(got))

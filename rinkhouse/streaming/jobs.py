@@ -21,7 +21,7 @@ from rinkhouse.operators import ledger as L
 from rinkhouse.operators.contract import broadcast_if_small
 from rinkhouse.operators.payloads import standings_records, with_doc
 from rinkhouse.operators.responses import http_ok
-from rinkhouse.functions.json import strict_parse
+from rinkhouse.functions.json import with_strict_parse
 from rinkhouse.plans import ingestion as I
 from rinkhouse.plans.warehouse import WarehouseBuild, team_keys
 from rinkhouse.session import configure, new_location
@@ -172,8 +172,9 @@ def stream_fetch_failure_rate(
     responses = stream_table(spark, source, "api_responses", API_RESPONSES, max_files)
     dated = responses.filter(F.col("fetched_at").isNotNull()).dropDuplicates(["request_id", "attempt"])
     ok = http_ok(F.col("http_status"))
-    failed = ~ok | ~strict_parse(F.when(ok, F.col("body"))).well_formed
-    hourly = dated.groupBy(F.window("fetched_at", "1 hour").alias("w")).agg(
+    parsed = with_strict_parse(dated.withColumn("_ok_body", F.when(ok, F.col("body"))), "_ok_body")
+    failed = ~ok | ~F.col("well_formed")
+    hourly = parsed.groupBy(F.window("fetched_at", "1 hour").alias("w")).agg(
         F.count("*").alias("responses"), F.count_if(failed).alias("failed")
     )
     flat = hourly.select(

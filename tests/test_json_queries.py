@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rinkhouse.clock import AS_OF
-from rinkhouse.functions.json import strict_parse
+from rinkhouse.functions.json import with_strict_parse
 from rinkhouse.plans import ingestion as I
 from rinkhouse.plans import payloads as P
 from rinkhouse.plans import responses as RS
@@ -49,12 +49,12 @@ def test_strict_parse_edge_cases(spark):
         '{"a":01}': False,
     }
     df = spark.createDataFrame([(b,) for b in bodies] + [(None,)], "body string")
-    got = {r["body"]: r["ok"] for r in df.select("body", strict_parse(F.col("body")).well_formed.alias("ok")).collect()}
+    got = {r["body"]: r["well_formed"] for r in with_strict_parse(df, "body").collect()}
     for body, ok in bodies.items():
         assert got[body] is ok, body
     assert got[None] is False
     dup = spark.createDataFrame([('{"a":1,"a":2}',)], "body string")
-    doc = dup.select(F.to_json(strict_parse(F.col("body")).doc).alias("j")).collect()[0]["j"]
+    doc = with_strict_parse(dup, "body").select(F.to_json("doc").alias("j")).collect()[0]["j"]
     assert json.loads(doc) == {"a": 2}
 
 
