@@ -41,6 +41,29 @@ def _bucket_expr(key: Column, bounds: list[Column]) -> Column:
     return tree(0, len(bounds))
 
 
+def range_buckets(
+    df: DataFrame, keys: Sequence[Column], n_buckets: int, total: int, seed: int = 17
+) -> tuple[Column, list[Column]]:
+    """A bucket number that rises with the key tuple, cutting ``df`` into ranges of similar size.
+
+    The boundaries are key tuples from a bounded sample, so even a heavily
+    repeated leading value is split across several buckets.  Every bucket
+    holds at least one row.  Returns the bucket expression and the boundaries.
+    """
+    if n_buckets <= 1 or total == 0:
+        return F.lit(0), []
+    key_struct = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)])
+    fraction = min(1.0, n_buckets * SAMPLES_PER_BUCKET / total)
+    sample = df.select(key_struct.alias("k")).sample(fraction=fraction, seed=seed).orderBy("k").collect()
+    step = len(sample) / n_buckets
+    picks = sorted({int(step * i) for i in range(1, n_buckets)} - {0})
+    key_type = df.select(key_struct.alias("k")).schema["k"].dataType
+    bounds = [_literal_struct(sample[i]["k"], key_type) for i in picks if i < len(sample)]
+    if not bounds:
+        return F.lit(0), []
+    return _bucket_expr(key_struct, bounds), bounds
+
+
 def assign_ids(
     df: DataFrame,
     order_by: Sequence[str | Column],
@@ -71,21 +94,10 @@ def assign_serials(
     the others get null.
     """
     keys = _cols(order_by)
-    key_struct = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)])
     flags = [F.lit(True) if pred is None else F.coalesce(pred, F.lit(False)) for _, _, pred in serials]
     total = df.count()
     n_buckets = max(1, math.ceil(total / rows_per_bucket))
-    bounds: list[Column] = []
-    if n_buckets > 1:
-        fraction = min(1.0, n_buckets * SAMPLES_PER_BUCKET / total)
-        sample = (
-            df.select(key_struct.alias("k")).sample(fraction=fraction, seed=seed).orderBy("k").collect()
-        )
-        step = len(sample) / n_buckets
-        picks = sorted({int(step * i) for i in range(1, n_buckets)} - {0})
-        key_type = df.select(key_struct.alias("k")).schema["k"].dataType
-        bounds = [_literal_struct(sample[i]["k"], key_type) for i in picks if i < len(sample)]
-    bucket = _bucket_expr(key_struct, bounds) if bounds else F.lit(0)
+    bucket, bounds = range_buckets(df, keys, n_buckets, total, seed)
     staged = df.withColumn("_bucket", bucket)
     for i, flag in enumerate(flags):
         staged = staged.withColumn(f"_f{i}", flag.cast("int"))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkhouse.functions.json import root_type_of_text, to_text
 from rinkhouse.functions.text import endpoint_family
 from rinkhouse.operators import payloads as P
 from rinkhouse.operators.ids import assign_ids
+from rinkhouse.operators.sequence import with_previous
 from rinkhouse.session import configure
 from rinkhouse.sources.files import FeedTables
 
@@ -94,10 +95,7 @@ def duplicate_payload_content(raw: DataFrame) -> DataFrame:
 def payload_change_points(raw: DataFrame) -> DataFrame:
     """Payloads that are their endpoint's first or differ from the endpoint's previous payload."""
     hashed = content_hash(raw).select("id", "endpoint", "fetched_at", "content")
-    w = Window.partitionBy("endpoint").orderBy("id")
-    prev = hashed.withColumn("previous_id", F.lag("id").over(w)).withColumn(
-        "previous_content", F.lag("content").over(w)
-    )
+    prev = with_previous(hashed, "endpoint", "id", ["content"])
     return prev.filter(
         F.col("previous_id").isNull() | (F.col("previous_content") != F.col("content"))
     ).select("id", "endpoint", "previous_id", "fetched_at")
