@@ -349,3 +349,42 @@ def refresh_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
             refused = refused.select("game_id", "player_id").distinct()
         rows.append((name, table.count(), refused.count()))
     return spark.createDataFrame(rows, "table_name string, accepted bigint, refused bigint")
+
+
+# Merging a new batch into a stored dimension -----------------------------------------
+
+
+def upsert_dimension(existing: DataFrame, candidates: DataFrame, key: list[str]) -> DataFrame:
+    """Stored rows with their key replaced by the batch's candidates, and new keys added.
+
+    Adds ``change``: ``inserted``, ``updated`` (some value differs),
+    ``unchanged`` (the batch repeated the stored row) or ``kept`` (not in the
+    batch).  One anti-join and one outer join on the key; no row is dropped.
+    """
+    cols = existing.columns
+    old = existing.select(*key, F.struct(*[F.col(c) for c in cols]).alias("_old"))
+    new = candidates.select(*key, F.struct(*[F.col(c) for c in cols]).alias("_new"))
+    joined = old.join(new, key, "full_outer")
+    change = (
+        F.when(F.col("_old").isNull(), "inserted")
+        .when(F.col("_new").isNull(), "kept")
+        .when(F.col("_old").eqNullSafe(F.col("_new")), "unchanged")
+        .otherwise("updated")
+    )
+    row = F.coalesce(F.col("_new"), F.col("_old"))
+    return joined.select(*[row[c].alias(c) for c in cols], change.alias("change"))
+
+
+def upsert_games(existing: DataFrame, records: DataFrame, teams: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge a batch of game records into a games dimension; the batch's latest record wins.
+
+    Returns (merged dimension with ``change``, refused batch records).
+    """
+    candidates, refused = build_games(records, teams)
+    return upsert_dimension(existing.select(*GAMES.names), candidates, ["game_id"]), refused
+
+
+def upsert_players(existing: DataFrame, records: DataFrame, teams: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge a batch of player records into a players dimension: changed players update, new ones insert."""
+    candidates, refused = build_players(records, teams)
+    return upsert_dimension(existing.select(*PLAYERS.names), candidates, ["player_id"]), refused
