@@ -89,3 +89,15 @@ def test_latest_record_wins_whole(spark):
     )
     got = {r.game_id: (r.payload_id, r.status, r.home_score) for r in latest_per_key(recs, ["game_id"]).collect()}
     assert got == {5: (3, "final", 4), 6: (1, "scheduled", None)}
+
+
+def test_refresh_is_repeatable(spark, sf0001):
+    from rinkhouse.plans.warehouse import REFRESH_ORDER, WarehouseBuild, refresh_warehouse_job
+
+    first = {r.table_name: (r.accepted, r.refused) for r in refresh_warehouse_job(spark, sf0001).collect()}
+    assert list(first) == REFRESH_ORDER
+    a, b = WarehouseBuild(spark, sf0001), WarehouseBuild(spark, sf0001)
+    for name in REFRESH_ORDER:
+        x, y = getattr(a, name)(), getattr(b, name)()
+        assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0, name
+        assert x.count() == first[name][0]
