@@ -86,3 +86,42 @@ def test_incremental_equals_daily_and_restarts(spark, split_feed, tmp_path):
     spans = sorted((r.batch, r.lo, r.hi) for r in per_batch.collect())
     assert all(a[2] < b[1] for a, b in zip(spans, spans[1:]))
     assert os.path.isdir(checkpoint)
+
+
+def test_incremental_resumes_after_stop(spark, split_feed, tmp_path):
+    """Input arriving in two steps, with the job stopped in between, lands like one uninterrupted run."""
+    import shutil
+
+    src = os.path.join(split_feed, "api_responses.parquet")
+    parts = sorted(f for f in os.listdir(src) if f.endswith(".parquet"))
+    inbox = tmp_path / "inbox" / "api_responses.parquet"
+    inbox.mkdir(parents=True)
+    wh = I.Warehouse(str(tmp_path / "wh"))
+    checkpoint = str(tmp_path / "cp")
+    for f in parts[:2]:
+        shutil.copy(os.path.join(src, f), inbox / f)
+    S.incremental_ingestion(spark, str(tmp_path / "inbox"), wh, checkpoint)
+    for f in parts[2:]:
+        shutil.copy(os.path.join(src, f), inbox / f)
+    resumed = S.incremental_ingestion(spark, str(tmp_path / "inbox"), wh, checkpoint)
+    cols = ["request_id", "attempt", "status", "failure", "records_fetched", "landed"]
+    daily = I.daily_ingestion_job(spark, split_feed)
+    assert same(resumed.select(*cols), daily.select(*cols))
+    state = I.ingestion_runs(spark, wh)
+    assert state.count() == daily.count() and state.filter("status = 'running'").count() == 0
+
+
+def test_ledger_stream_resumes_after_stop(spark, split_feed, tmp_path):
+    import shutil
+
+    src = os.path.join(split_feed, "run_events.parquet")
+    parts = sorted(f for f in os.listdir(src) if f.endswith(".parquet"))
+    inbox = tmp_path / "inbox" / "run_events.parquet"
+    inbox.mkdir(parents=True)
+    paths = S.StreamPaths(str(tmp_path / "ledger"))
+    shutil.copy(os.path.join(src, parts[0]), inbox / parts[0])
+    S.stream_run_ledger(spark, str(tmp_path / "inbox"), paths)
+    for f in parts[1:]:
+        shutil.copy(os.path.join(src, f), inbox / f)
+    got = S.stream_run_ledger(spark, str(tmp_path / "inbox"), paths)
+    assert same(got, RU.run_ledger_state_job(spark, split_feed))
