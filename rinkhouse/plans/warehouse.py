@@ -17,7 +17,7 @@ from rinkhouse.functions.text import strict_date
 from rinkhouse.operators.contract import latest_per_key, reference_ok
 from rinkhouse.operators.ids import assign_ids
 from rinkhouse.operators.payloads import standings_records, with_doc
-from rinkhouse.session import configure, new_location
+from rinkhouse.session import configure, materialize, new_location
 from rinkhouse.sources.files import FeedTables
 from rinkhouse.sources.storage import write_table
 from rinkhouse.tables import GAMES, PLAYER_GAME_STATS, PLAYERS, SEASONS, STANDINGS_SNAPSHOT, TEAM_GAME_STATS, TEAMS
@@ -35,7 +35,7 @@ def _first_reason(*pairs) -> F.Column:
 
 
 def _split(candidates: DataFrame, reason, columns) -> tuple[DataFrame, DataFrame]:
-    flagged = candidates.withColumn("reason", reason)
+    flagged = materialize(candidates.withColumn("reason", reason))
     accepted = flagged.filter(F.col("reason").isNull()).select(*columns)
     refused = flagged.filter(F.col("reason").isNotNull())
     return accepted, refused
@@ -144,7 +144,7 @@ def build_player_game_stats(
         (~F.col("player_ok"), "player_id has no player"),
         (~F.col("team_ok"), "team_id has no team"),
     )
-    flagged = checked.withColumn("reason", reason)
+    flagged = materialize(checked.withColumn("reason", reason))
     accepted = assign_ids(flagged.filter(F.col("reason").isNull()), ["game_id", "player_id"], "id")
     return accepted.select(*PLAYER_GAME_STATS.names), flagged.filter(F.col("reason").isNotNull()).drop(
         "game_ok", "player_ok", "team_ok"
@@ -164,7 +164,7 @@ def build_team_game_stats(lines: DataFrame, games: DataFrame, teams: DataFrame)
     checked = reference_ok(per_team, "game_id", games.select("game_id"), "game_ok")
     checked = reference_ok(checked, "team_id", team_keys(teams), "team_ok")
     reason = _first_reason((~F.col("game_ok"), "game_id has no game"), (~F.col("team_ok"), "team_id has no team"))
-    flagged = checked.withColumn("reason", reason)
+    flagged = materialize(checked.withColumn("reason", reason))
     accepted = assign_ids(flagged.filter(F.col("reason").isNull()), ["game_id", "team_id"], "id")
     return accepted.select(*TEAM_GAME_STATS.names), flagged.filter(F.col("reason").isNotNull()).drop("game_ok", "team_ok")
 
@@ -185,7 +185,7 @@ def latest_standings(records: DataFrame, teams: DataFrame) -> tuple[DataFrame, D
     )
     checked = reference_ok(folded, "team_id", team_keys(teams), "team_ok")
     reason = _first_reason((F.col("bad_value"), "a count is not an integer"), (~F.col("team_ok"), "team_id has no team"))
-    flagged = checked.withColumn("reason", reason)
+    flagged = materialize(checked.withColumn("reason", reason))
     accepted = flagged.filter(F.col("reason").isNull()).select(*SNAPSHOT_KEY, *counts)
     return accepted, flagged.filter(F.col("reason").isNotNull()).drop("team_ok")
 

@@ -42,3 +42,14 @@ def work_root(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work root for one run of a job."""
     return f"{work_root(spark)}/rinkhouse/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where one result feeds several writes (accepted rows, refused rows,
+    id counts), so the work behind it is not repeated for each of them.
+    """
+    spark = df.sparkSession
+    work_root(spark)
+    return df.checkpoint(eager=True)
