@@ -3,8 +3,9 @@
 Each constant states in plain SQL what one query returns, with the feed
 tables registered as views under their own names.  The test suite runs the
 Spark query and the reference SQL on the same files and compares the rows.
-Only deterministic outputs have a reference; JSON decoding is checked
-against Python's own decoder in the tests instead.
+Only deterministic outputs have a reference.  Stored payloads are read with
+DuckDB's JSON functions; the strict decoding of raw response bodies is
+checked against Python's own decoder in the tests instead.
 """
 
 from __future__ import annotations
@@ -141,6 +142,65 @@ run_state AS (
 )"""
 
 
+def _int_or_null(x: str) -> str:
+    """A JSON integer within int range, else null."""
+    return (
+        f"CASE WHEN json_type({x}) IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string({x}, '$') AS BIGINT) "
+        f"BETWEEN -2147483648 AND 2147483647 THEN CAST(json_extract_string({x}, '$') AS INTEGER) END"
+    )
+
+
+def _count_field(name: str) -> str:
+    v = f"json_extract(el, '$.{name}')"
+    return f"CASE WHEN {v} IS NULL THEN 0 ELSE {_int_or_null(v)} END AS {name}"
+
+
+def _bad_field(name: str) -> str:
+    v = f"json_extract(el, '$.{name}')"
+    return f"({v} IS NOT NULL AND json_type({v}) <> 'NULL' AND {_int_or_null(v)} IS NULL)"
+
+
+def standings_elements_cte(dated_only: bool = False) -> str:
+    """Standings elements with omitted counts defaulted to 0, and a flag for present non-integers."""
+    where = ""
+    date = "CAST(fetched_at AS DATE)"
+    if dated_only:
+        where = (
+            "AND regexp_full_match(endpoint, '/standings/[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+            "AND try_strptime(substr(endpoint, 12), '%Y-%m-%d') IS NOT NULL "
+            "AND strftime(try_strptime(substr(endpoint, 12), '%Y-%m-%d'), '%Y-%m-%d') = substr(endpoint, 12)"
+        )
+        date = "CAST(strptime(substr(endpoint, 12), '%Y-%m-%d') AS DATE)"
+    bad = " OR ".join(_bad_field(n) for n in ("wins", "losses", "ot_losses", "points"))
+    return f"""
+st_docs AS (
+  SELECT id, endpoint, {date} AS snapshot_date, json_extract(payload, '$.standings') AS s FROM raw_payloads
+  WHERE json_type(payload) = 'OBJECT' AND json_type(json_extract(payload, '$.standings')) = 'ARRAY' {where}
+),
+st_idx AS (
+  SELECT id, snapshot_date, s, unnest(range(CAST(json_array_length(s) AS BIGINT))) AS pos FROM st_docs
+),
+st_el AS (SELECT id, snapshot_date, pos, json_extract(s, '$[' || pos || ']') AS el FROM st_idx),
+standing_rows AS (
+  SELECT id, CAST(pos AS INTEGER) AS position,
+         {_int_or_null("json_extract(el, '$.season')")} AS season,
+         CASE WHEN json_type(json_extract(el, '$.team_id')) IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(el, '$.team_id') AS BIGINT) END AS team_id,
+         snapshot_date,
+         {_count_field("wins")}, {_count_field("losses")}, {_count_field("ot_losses")}, {_count_field("points")},
+         ({bad}) AS bad
+  FROM st_el WHERE json_type(el) = 'OBJECT'
+),
+standing_best AS (
+  SELECT * FROM standing_rows
+  QUALIFY row_number() OVER (PARTITION BY season, team_id, snapshot_date ORDER BY id DESC, position DESC) = 1
+),
+snapshots AS (
+  SELECT season, team_id, snapshot_date, wins, losses, ot_losses, points FROM standing_best
+  WHERE NOT bad AND (team_id IS NULL OR team_id IN (SELECT team_id FROM teams))
+)"""
+
+
 def _with(*ctes: str) -> str:
     return "WITH" + ",".join(ctes) + "\n"
 
@@ -476,6 +536,54 @@ SELECT * FROM run_state WHERE dag_id IS NOT NULL AND source IS NOT NULL AND endp
 
 JDBC_ROUNDTRIP = RUN_LEDGER_STATE
 
+APPLY_DEFAULTS = _with(TEAMS_CTE, standings_elements_cte()) + """
+SELECT id, position, season, team_id, snapshot_date, wins, losses, ot_losses, points FROM standing_rows
+"""
+
+BUILD_STANDINGS_SNAPSHOT = _with(TEAMS_CTE, standings_elements_cte()) + """
+SELECT CAST(row_number() OVER (ORDER BY snapshot_date NULLS FIRST, season NULLS FIRST, team_id NULLS FIRST) AS BIGINT) AS id,
+       season, team_id, snapshot_date, wins, losses, ot_losses, points
+FROM snapshots
+"""
+
+STANDINGS_BACKFILL = _with(TEAMS_CTE, standings_elements_cte(dated_only=True)) + "SELECT * FROM snapshots"
+
+STANDINGS_LATEST = _with(TEAMS_CTE, standings_elements_cte()) + """
+, latest AS (
+  SELECT * FROM snapshots WHERE season IS NOT NULL AND team_id IS NOT NULL AND snapshot_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY season, team_id ORDER BY snapshot_date DESC) = 1
+)
+SELECT season, team_id, snapshot_date, wins, losses, ot_losses, points,
+       CAST(CASE WHEN points IS NOT NULL THEN rank() OVER (PARTITION BY season ORDER BY points DESC NULLS LAST) END AS INTEGER) AS rank
+FROM latest
+"""
+
+STANDINGS_DAILY_MOVEMENT = _with(TEAMS_CTE, standings_elements_cte()) + """
+SELECT season, team_id, snapshot_date, points,
+       lag(snapshot_date) OVER w AS prev_date, CAST(points - lag(points) OVER w AS INTEGER) AS points_change
+FROM snapshots WHERE season IS NOT NULL AND team_id IS NOT NULL AND snapshot_date IS NOT NULL
+WINDOW w AS (PARTITION BY season, team_id ORDER BY snapshot_date)
+"""
+
+COUNT_RECORDS = """
+WITH d AS (SELECT id, payload, json_extract(payload, '$.standings') AS s FROM raw_payloads)
+SELECT id,
+  CAST(CASE WHEN json_type(payload) <> 'OBJECT' THEN NULL
+       WHEN s IS NULL THEN 0
+       WHEN json_type(s) = 'ARRAY' THEN json_array_length(s)
+       WHEN json_type(s) = 'OBJECT' THEN len(json_keys(s))
+       WHEN json_type(s) = 'VARCHAR' THEN length(json_extract_string(s, '$')) END AS INTEGER) AS records,
+  (json_type(payload) = 'OBJECT' AND (s IS NULL OR json_type(s) IN ('ARRAY', 'OBJECT', 'VARCHAR'))) AS countable
+FROM d
+"""
+
+STUCK_RUNS = _with(LEDGER_CTE) + """
+SELECT run_id, dag_id, endpoint, started_at,
+       (epoch_us(TIMESTAMP '2025-07-02 00:00:00') - epoch_us(started_at)) / 3.6e9 AS hours_open
+FROM run_state
+WHERE status = 'running' AND started_at IS NOT NULL AND started_at < TIMESTAMP '2025-07-01 18:00:00'
+"""
+
 REFERENCE = {
     "read_responses": READ_RESPONSES,
     "split_http_errors": SPLIT_HTTP_ERRORS,
@@ -518,6 +626,13 @@ REFERENCE = {
     "team_name_variants": TEAM_NAME_VARIANTS,
     "append_table": APPEND_TABLE,
     "jdbc_roundtrip": JDBC_ROUNDTRIP,
+    "apply_defaults": APPLY_DEFAULTS,
+    "build_standings_snapshot": BUILD_STANDINGS_SNAPSHOT,
+    "standings_backfill": STANDINGS_BACKFILL,
+    "standings_latest": STANDINGS_LATEST,
+    "standings_daily_movement": STANDINGS_DAILY_MOVEMENT,
+    "count_records": COUNT_RECORDS,
+    "stuck_runs": STUCK_RUNS,
 }
 
 
