@@ -201,6 +201,52 @@ snapshots AS (
 )"""
 
 
+# Bodies: one leading U+FEFF dropped; DuckDB's validator also admits NaN and
+# Infinity, which strict JSON does not.
+_BODY = "CASE WHEN starts_with(body, chr(65279)) THEN substr(body, 2) ELSE body END"
+
+RESPONSES_CTE = f"""
+resp AS (
+  SELECT *, {_BODY} AS text FROM api_responses
+  QUALIFY row_number() OVER (PARTITION BY request_id, attempt) = 1
+),
+checked AS (
+  SELECT *, coalesce(NOT (http_status BETWEEN 400 AND 599), false) AS http_ok,
+         coalesce(json_valid(text), false)
+           AND NOT regexp_matches(text, '[:\\[,]\\s*-?(NaN|Infinity)\\s*[,}}\\]]') AS valid
+  FROM resp
+),
+classified AS (
+  SELECT *, http_ok AND valid AS well_formed,
+    CASE WHEN http_ok AND valid THEN
+      CASE WHEN json_type(text) <> 'OBJECT' THEN NULL
+           WHEN json_extract(text, '$.standings') IS NULL THEN 0
+           WHEN json_type(json_extract(text, '$.standings')) = 'ARRAY' THEN json_array_length(json_extract(text, '$.standings'))
+           WHEN json_type(json_extract(text, '$.standings')) = 'OBJECT' THEN len(json_keys(json_extract(text, '$.standings')))
+           WHEN json_type(json_extract(text, '$.standings')) = 'VARCHAR' THEN length(json_extract_string(text, '$.standings'))
+      END END AS records
+  FROM checked
+),
+outcomes AS (
+  SELECT *, CASE WHEN NOT http_ok THEN 'http_error' WHEN NOT well_formed THEN 'malformed'
+                 WHEN records IS NULL THEN 'uncountable' END AS failure,
+         coalesce(fetched_at, TIMESTAMP '2025-07-02 00:00:00') AS order_at
+  FROM classified
+),
+numbered AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY order_at, request_id, attempt) AS BIGINT) AS run_id,
+         CASE WHEN well_formed THEN CAST(count_if(well_formed) OVER (ORDER BY order_at, request_id, attempt
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) END AS payload_id
+  FROM outcomes
+)"""
+
+_ERROR_TEXT = """CASE failure
+  WHEN 'http_error' THEN CASE WHEN http_status IS NOT NULL THEN 'HTTP error status ' || CAST(http_status AS VARCHAR)
+                              ELSE 'transport error: ' || coalesce(error, 'no response') END
+  WHEN 'malformed' THEN 'malformed JSON body'
+  WHEN 'uncountable' THEN 'records under ''standings'' cannot be counted' END"""
+
+
 def _with(*ctes: str) -> str:
     return "WITH" + ",".join(ctes) + "\n"
 
@@ -577,6 +623,63 @@ SELECT id,
 FROM d
 """
 
+DAILY_INGESTION = _with(RESPONSES_CTE) + """
+SELECT request_id, attempt, endpoint, run_id, CASE WHEN failure IS NULL THEN 'success' ELSE 'failed' END AS status,
+       failure, CAST(CASE WHEN failure IS NULL THEN records ELSE 0 END AS INTEGER) AS records_fetched,
+       well_formed AS landed, payload_id
+FROM numbered
+"""
+
+OPEN_RUNS = _with(RESPONSES_CTE) + """
+SELECT request_id, attempt, run_id, 'league_ingestion' AS dag_id, 'league_api' AS source, endpoint,
+       TIMESTAMP '2025-07-02 00:00:00' AS started_at, CAST(NULL AS TIMESTAMP) AS finished_at, 'running' AS status,
+       0 AS records_fetched, CAST(NULL AS VARCHAR) AS error_message
+FROM numbered
+"""
+
+FAIL_RUNS = _with(RESPONSES_CTE) + f"""
+SELECT request_id, attempt, failure, 'failed' AS status, TIMESTAMP '2025-07-02 00:00:00' AS finished_at,
+       0 AS records_fetched, {_ERROR_TEXT} AS error_message
+FROM numbered WHERE failure IS NOT NULL
+"""
+
+FETCH_RETRY_REPORT = _with(RESPONSES_CTE) + """
+SELECT request_id, CAST(count(*) AS INTEGER) AS attempts, max(attempt) AS final_attempt,
+       arg_max(http_status, attempt) AS final_status,
+       arg_max(CASE WHEN NOT http_ok THEN 'http_error' WHEN NOT well_formed THEN 'malformed' ELSE 'ok' END, attempt)
+         AS final_outcome,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+FROM outcomes GROUP BY request_id
+"""
+
+ENDPOINT_ERROR_RATES = _with(RESPONSES_CTE) + """
+SELECT CAST(fetched_at AS DATE) AS fetch_date, split_part(endpoint, '/', 2) AS family, count(*) AS responses,
+       count_if(NOT http_ok) AS http_errors, count_if(http_ok AND NOT well_formed) AS malformed,
+       (count_if(NOT http_ok) + count_if(http_ok AND NOT well_formed)) / count(*) AS error_rate
+FROM outcomes GROUP BY ALL
+"""
+
+PAYLOAD_COUNTS_CTE = """
+payload_counts AS (
+  SELECT r.run_id, count(*) AS payloads, bool_and(c.records IS NOT NULL) AS countable, sum(c.records) AS records
+  FROM raw_payloads r JOIN record_counts c USING (id) WHERE r.run_id IS NOT NULL GROUP BY r.run_id
+)"""
+
+LEDGER_COUNT_AUDIT = _with(LEDGER_CTE) + ", record_counts AS (" + COUNT_RECORDS.strip() + "), " + PAYLOAD_COUNTS_CTE.strip() + """
+SELECT s.run_id, s.records_fetched AS logged, CAST(CASE WHEN p.countable THEN p.records END AS INTEGER) AS recounted
+FROM run_state s JOIN payload_counts p USING (run_id)
+WHERE s.status = 'success'
+  AND (s.records_fetched IS DISTINCT FROM CAST(CASE WHEN p.countable THEN p.records END AS INTEGER)
+       OR NOT p.countable)
+"""
+
+CLOSE_RUNS = _with(LEDGER_CTE) + ", record_counts AS (" + COUNT_RECORDS.strip() + "), " + PAYLOAD_COUNTS_CTE.strip() + """
+SELECT s.run_id, 'success' AS status, TIMESTAMP '2025-07-02 00:00:00' AS finished_at,
+       CAST(p.records AS INTEGER) AS records_fetched, CAST(NULL AS VARCHAR) AS error_message
+FROM run_state s JOIN payload_counts p USING (run_id)
+WHERE s.status = 'running' AND p.countable
+"""
+
 STUCK_RUNS = _with(LEDGER_CTE) + """
 SELECT run_id, dag_id, endpoint, started_at,
        (epoch_us(TIMESTAMP '2025-07-02 00:00:00') - epoch_us(started_at)) / 3.6e9 AS hours_open
@@ -633,6 +736,13 @@ REFERENCE = {
     "standings_daily_movement": STANDINGS_DAILY_MOVEMENT,
     "count_records": COUNT_RECORDS,
     "stuck_runs": STUCK_RUNS,
+    "daily_ingestion": DAILY_INGESTION,
+    "open_runs": OPEN_RUNS,
+    "fail_runs": FAIL_RUNS,
+    "fetch_retry_report": FETCH_RETRY_REPORT,
+    "endpoint_error_rates": ENDPOINT_ERROR_RATES,
+    "ledger_count_audit": LEDGER_COUNT_AUDIT,
+    "close_runs": CLOSE_RUNS,
 }
 
 
