@@ -680,6 +680,77 @@ FROM run_state s JOIN payload_counts p USING (run_id)
 WHERE s.status = 'running' AND p.countable
 """
 
+SHRED_ROSTER_PLAYERS = """
+WITH docs AS (
+  SELECT id, payload, json_extract(payload, '$.roster') AS r FROM raw_payloads
+  WHERE json_type(payload) = 'OBJECT' AND json_type(json_extract(payload, '$.roster')) = 'ARRAY'
+), idx AS (SELECT id, payload, r, unnest(range(CAST(json_array_length(r) AS BIGINT))) AS pos FROM docs),
+el AS (SELECT id, payload, pos, json_extract(r, '$[' || pos || ']') AS e FROM idx)
+SELECT id, CAST(pos AS INTEGER) AS position_in_array,
+  CASE WHEN json_type(json_extract(payload, '$.team')) = 'VARCHAR' THEN json_extract_string(payload, '$.team') END AS team_abbrev,
+  CASE WHEN json_type(json_extract(e, '$.player_id')) IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract_string(e, '$.player_id') AS BIGINT) END AS player_id,
+  CASE WHEN json_type(json_extract(e, '$.name')) = 'VARCHAR' THEN json_extract_string(e, '$.name') END AS name,
+  CASE WHEN json_type(json_extract(e, '$.position')) = 'VARCHAR' THEN json_extract_string(e, '$.position') END AS position,
+  """ + _int_or_null("json_extract(e, '$.sweater')") + """ AS sweater
+FROM el WHERE json_type(e) = 'OBJECT'
+"""
+
+PAYLOAD_TOP_KEYS = """
+WITH t AS (
+  SELECT split_part(endpoint, '/', 2) AS family,
+    CASE json_type(payload) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+      WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS root_type,
+    CASE WHEN json_type(payload) = 'OBJECT' THEN list_sort(list_distinct(json_keys(payload))) END AS top_keys,
+    fetched_at
+  FROM raw_payloads
+)
+SELECT family, root_type, top_keys, count(*) AS payloads, min(fetched_at) AS first_fetched_at,
+       max(fetched_at) AS last_fetched_at
+FROM t GROUP BY ALL
+"""
+
+STREAM_RUN_LEDGER = RUN_LEDGER_STATE
+
+STREAM_LATEST_PAYLOAD_PER_ENDPOINT = """
+SELECT endpoint, id, fetched_at, payload FROM raw_payloads
+QUALIFY row_number() OVER (PARTITION BY endpoint ORDER BY id DESC) = 1
+"""
+
+STREAM_BOX_SCORES = """
+SELECT game_id, team_id, CAST(sum(goals) AS BIGINT) AS goals, CAST(sum(shots) AS BIGINT) AS shots,
+       CAST(sum(hits) AS BIGINT) AS hits, CAST(sum(power_play_goals) AS BIGINT) AS power_play_goals,
+       bool_and(penalty_kill_success) AS penalty_kill_success
+FROM (SELECT DISTINCT * FROM stat_lines) GROUP BY game_id, team_id
+"""
+
+STREAM_STANDINGS_SNAPSHOT = _with(TEAMS_CTE, standings_elements_cte()) + "SELECT * FROM snapshots"
+
+STREAM_FETCH_FAILURE_RATE = _with(RESPONSES_CTE) + """
+SELECT CAST(date_trunc('hour', fetched_at) AS TIMESTAMP) AS window_start, count(*) AS responses,
+       count_if(coalesce(failure IN ('http_error', 'malformed'), false)) AS failed,
+       count_if(coalesce(failure IN ('http_error', 'malformed'), false)) / count(*) AS failure_rate
+FROM outcomes WHERE fetched_at IS NOT NULL GROUP BY 1
+"""
+
+REFRESH_WAREHOUSE = _with(*FACTS, standings_elements_cte()) + """
+SELECT 'teams' AS table_name, (SELECT count(*) FROM teams) AS accepted,
+       (SELECT count(*) FROM teams_latest WHERE name IS NULL) AS refused
+UNION ALL SELECT 'players', (SELECT count(*) FROM players),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM player_records WHERE player_id IS NULL))
+       + (SELECT count(*) FROM players_latest) - (SELECT count(*) FROM players)
+UNION ALL SELECT 'games', (SELECT count(*) FROM games),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM game_records WHERE game_id IS NULL))
+       + (SELECT count(*) FROM games_latest) - (SELECT count(*) FROM games)
+UNION ALL SELECT 'seasons', (SELECT count(DISTINCT season) FROM games), 0
+UNION ALL SELECT 'player_game_stats', (SELECT count(*) FROM player_game_stats),
+       (SELECT count(*) FROM pgs_candidates) - (SELECT count(*) FROM player_game_stats)
+UNION ALL SELECT 'team_game_stats', (SELECT count(*) FROM team_game_stats),
+       (SELECT count(*) FROM tgs_candidates) - (SELECT count(*) FROM team_game_stats)
+UNION ALL SELECT 'standings_snapshot', (SELECT count(*) FROM snapshots),
+       (SELECT count(*) FROM standing_best) - (SELECT count(*) FROM snapshots)
+"""
+
 STUCK_RUNS = _with(LEDGER_CTE) + """
 SELECT run_id, dag_id, endpoint, started_at,
        (epoch_us(TIMESTAMP '2025-07-02 00:00:00') - epoch_us(started_at)) / 3.6e9 AS hours_open
@@ -743,6 +814,14 @@ REFERENCE = {
     "endpoint_error_rates": ENDPOINT_ERROR_RATES,
     "ledger_count_audit": LEDGER_COUNT_AUDIT,
     "close_runs": CLOSE_RUNS,
+    "shred_roster_players": SHRED_ROSTER_PLAYERS,
+    "payload_top_keys": PAYLOAD_TOP_KEYS,
+    "stream_run_ledger": STREAM_RUN_LEDGER,
+    "stream_latest_payload_per_endpoint": STREAM_LATEST_PAYLOAD_PER_ENDPOINT,
+    "stream_box_scores": STREAM_BOX_SCORES,
+    "stream_standings_snapshot": STREAM_STANDINGS_SNAPSHOT,
+    "stream_fetch_failure_rate": STREAM_FETCH_FAILURE_RATE,
+    "refresh_warehouse": REFRESH_WAREHOUSE,
 }
 
 
