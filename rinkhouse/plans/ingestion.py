@@ -33,7 +33,7 @@ from rinkhouse.operators.ids import assign_serials
 from rinkhouse.operators.responses import classify, distinct_responses, error_text
 from rinkhouse.session import configure, new_location
 from rinkhouse.sources.files import FeedTables
-from rinkhouse.sources.storage import append_batch, read_batches
+from rinkhouse.sources.storage import append_batch, read_batch, read_batches
 from rinkhouse.tables import RUN_EVENTS
 
 ORDER = ["order_at", "request_id", "attempt"]
@@ -51,6 +51,21 @@ LANDED_SCHEMA = T.StructType(
     ]
 )
 
+OUTCOME_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("attempt", T.IntegerType()),
+        T.StructField("endpoint", T.StringType()),
+        T.StructField("run_id", T.LongType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("failure", T.StringType()),
+        T.StructField("records_fetched", T.IntegerType()),
+        T.StructField("landed", T.BooleanType()),
+        T.StructField("payload_id", T.LongType()),
+        T.StructField("error_message", T.StringType()),
+    ]
+)
+
 OUTCOME_COLUMNS = [
     "request_id",
     "attempt",
@@ -158,7 +173,7 @@ def daily_ingestion(
 
     report = outcomes(identified)
     append_batch(report, warehouse.outcomes, batch_id)
-    report = spark.read.parquet(warehouse.outcomes).filter(F.col("batch") == batch_id).drop("batch")
+    report = read_batch(spark, warehouse.outcomes, OUTCOME_SCHEMA, batch_id)
 
     opened = report.select(
         "run_id", F.lit(dag_id).alias("dag_id"), F.lit(source).alias("source"), "endpoint"

@@ -20,9 +20,10 @@ from rinkhouse.operators.responses import (
     with_http_flag,
     with_parsed,
 )
-from rinkhouse.session import configure, new_location
+from rinkhouse.session import configure, materialize, new_location
 from rinkhouse.sources.files import FeedTables
-from rinkhouse.sources.storage import append_batch
+from rinkhouse.sources.storage import append_batch, read_batches
+from rinkhouse.tables import RUN_EVENTS
 
 
 
@@ -48,10 +49,14 @@ def parse_payloads_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     configure(spark)
     responses = with_http_flag(read_responses_job(spark, source_dir)).filter("http_ok")
-    parsed = with_parsed(responses)
+    parsed = with_parsed(responses).select(
+        *RESPONSE_KEY, "endpoint", "body", "well_formed", F.to_json("doc").alias("payload")
+    )
+    # Parsed once: filtering on well_formed would otherwise repeat the parse.
+    parsed = materialize(parsed)
     quarantine = new_location(spark, "parse_payloads_quarantine")
     parsed.filter("NOT well_formed").select(*RESPONSE_KEY, "endpoint", "body").write.parquet(quarantine)
-    return parsed.select(*RESPONSE_KEY, "well_formed", F.to_json("doc").alias("payload"))
+    return parsed.select(*RESPONSE_KEY, "well_formed", "payload")
 
 
 def _runs(responses: DataFrame, now: datetime, start: int) -> DataFrame:
@@ -88,14 +93,17 @@ def open_runs_job(spark: SparkSession, source_dir: str, now: datetime = AS_OF, s
     opened = open_runs(FeedTables(spark, source_dir).api_responses, now=now, start=start)
     ledger = new_location(spark, "open_runs")
     append_batch(L.open_events(opened, now), f"{ledger}/run_events", "open")
-    return spark.read.parquet(f"{ledger}/run_events").select("run_id").join(opened, "run_id").select(*opened.columns)
+    stored = read_batches(spark, f"{ledger}/run_events", RUN_EVENTS).select("run_id")
+    return stored.join(opened, "run_id").select(*opened.columns)
 
 
 def fail_runs(responses: DataFrame, now: datetime = AS_OF, start: int = 0) -> DataFrame:
     """A failed run, with its cause, for every response rejected by a check."""
     configure(responses.sparkSession)
     runs = _runs(responses, now, start)
-    checked = classify(runs).filter(F.col("failure").isNotNull())
+    # Computed once, without the decoded documents: a filter on the outcome
+    # would otherwise be pushed below the parse and repeat it.
+    checked = materialize(classify(runs).drop("doc", "body")).filter(F.col("failure").isNotNull())
     return checked.select(
         *RESPONSE_KEY,
         "run_id",
@@ -112,7 +120,7 @@ def fail_runs_job(spark: SparkSession, source_dir: str, now: datetime = AS_OF) -
     failed = fail_runs(FeedTables(spark, source_dir).api_responses, now=now)
     ledger = f"{new_location(spark, 'fail_runs')}/run_events"
     append_batch(L.fail_events(failed), ledger, "fail")
-    stored = spark.read.parquet(ledger).select("run_id")
+    stored = read_batches(spark, ledger, RUN_EVENTS).select("run_id")
     return stored.join(failed, "run_id").drop("run_id")
 
 

@@ -227,7 +227,7 @@ def _write(spark: SparkSession, root: str, name: str, accepted: DataFrame, refus
     sort_by = list(spec.sort_by) if spec is not None else []
     write_table(accepted, path, partition_by=partition_by, sort_within=sort_by)
     refused.write.mode("errorifexists").parquet(f"{root}/_quarantine/{name}")
-    return spark.read.parquet(path).select(*accepted.columns)
+    return spark.read.schema(accepted.schema).parquet(path).select(*accepted.columns)
 
 
 class WarehouseBuild:
@@ -243,7 +243,7 @@ class WarehouseBuild:
 
     def _store(self, name, accepted, refused, spec=None) -> DataFrame:
         self.tables[name] = _write(self.spark, self.root, name, accepted, refused, spec)
-        self.refused[name] = self.spark.read.parquet(f"{self.root}/_quarantine/{name}")
+        self.refused[name] = self.spark.read.schema(refused.schema).parquet(f"{self.root}/_quarantine/{name}")
         return self.tables[name]
 
     def teams(self) -> DataFrame:
@@ -270,7 +270,7 @@ class WarehouseBuild:
         if "_lines" not in self.tables:
             path = f"{self.root}/_staging/stat_lines"
             distinct_lines(self.feed.stat_lines).write.parquet(path)
-            self.tables["_lines"] = self.spark.read.parquet(path)
+            self.tables["_lines"] = self.spark.read.schema(self.feed.stat_lines.schema).parquet(path)
         return self.tables["_lines"]
 
     def player_game_stats(self) -> DataFrame:

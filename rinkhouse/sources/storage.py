@@ -73,6 +73,14 @@ def read_batches(
     return df.drop(BATCH)
 
 
+def read_batch(spark: SparkSession, path: str, schema: T.StructType, batch_id: str) -> DataFrame:
+    """Read one batch of a batch-partitioned table (its partition only)."""
+    full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.StringType())])
+    if not _exists(spark, path):
+        return spark.createDataFrame([], full).drop(BATCH)
+    return spark.read.schema(full).parquet(path).filter(F.col(BATCH) == batch_id).drop(BATCH)
+
+
 def create_table(spark: SparkSession, spec: TableSpec, path: str) -> None:
     """Create the declared table if absent; an existing table is never altered.
 

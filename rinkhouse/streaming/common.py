@@ -55,11 +55,19 @@ def upsert_sink(path: str, transform: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
-def latest_rows(spark: SparkSession, path: str, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """For every key, the row written by the highest epoch (keys may contain nulls)."""
+def latest_rows(
+    spark: SparkSession, path: str, key: Sequence[str], columns: Sequence[str], schema: T.StructType
+) -> DataFrame:
+    """For every key, the row written by the highest epoch (keys may contain nulls).
+
+    ``schema`` describes the rows the sink wrote; a stream that has written
+    nothing yet reads as empty.
+    """
+    full = T.StructType(list(schema.fields) + [T.StructField(EPOCH, T.LongType())])
     if not exists(spark, path):
-        raise FileNotFoundError(path)
-    stored = spark.read.parquet(path)
+        stored = spark.createDataFrame([], full)
+    else:
+        stored = spark.read.schema(full).parquet(path)
     rest = [c for c in columns if c not in key]
     best = F.max(F.struct(F.col(EPOCH), *[F.col(c) for c in rest])).alias("_b")
     return stored.groupBy(*key).agg(best).select(*key, *[F.col(f"_b.{c}").alias(c) for c in rest])

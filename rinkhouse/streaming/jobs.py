@@ -25,7 +25,7 @@ from rinkhouse.functions.json import with_strict_parse
 from rinkhouse.plans import ingestion as I
 from rinkhouse.plans.warehouse import WarehouseBuild, team_keys
 from rinkhouse.session import configure, new_location
-from rinkhouse.sources.storage import exists
+from rinkhouse.sources.storage import exists, read_batches
 from rinkhouse.streaming.common import latest_rows, run_to_completion, stream_table, upsert_sink
 from rinkhouse.tables import API_RESPONSES, RAW_PAYLOADS, RUN_EVENTS, STAT_LINES
 
@@ -63,8 +63,9 @@ _FOLDED = ["run_id", "o", "c"]
 def stream_run_ledger(spark: SparkSession, source: str, paths: StreamPaths, max_files: int | None = None) -> DataFrame:
     """Current state of every run while ledger events stream in (close may precede open)."""
     events = stream_table(spark, source, "run_events", RUN_EVENTS, max_files)
-    run_to_completion(_start(L.fold_events(events), paths, upsert_sink(paths.output)))
-    return L.finish_state(latest_rows(spark, paths.output, ["run_id"], _FOLDED))
+    folded = L.fold_events(events)
+    run_to_completion(_start(folded, paths, upsert_sink(paths.output)))
+    return L.finish_state(latest_rows(spark, paths.output, ["run_id"], _FOLDED, folded.schema))
 
 
 def stream_run_ledger_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def stream_latest_payload_per_endpoint(
     best = raw.groupBy("endpoint").agg(F.max(F.struct("id", "fetched_at", "payload")).alias("b"))
     flat = best.select("endpoint", "b.id", "b.fetched_at", "b.payload")
     run_to_completion(_start(flat, paths, upsert_sink(paths.output)))
-    return latest_rows(spark, paths.output, ["endpoint"], ["endpoint", "id", "fetched_at", "payload"]).select(
+    return latest_rows(spark, paths.output, ["endpoint"], ["endpoint", "id", "fetched_at", "payload"], flat.schema).select(
         "endpoint", "id", "fetched_at", "payload"
     )
 
@@ -114,7 +115,7 @@ def stream_box_scores(spark: SparkSession, source: str, paths: StreamPaths, max_
     )
     run_to_completion(_start(box, paths, upsert_sink(paths.output)))
     cols = ["game_id", "team_id", *BOX_SUMS, "penalty_kill_success"]
-    return latest_rows(spark, paths.output, ["game_id", "team_id"], cols).select(*cols)
+    return latest_rows(spark, paths.output, ["game_id", "team_id"], cols, box.schema).select(*cols)
 
 
 def stream_box_scores_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -146,7 +147,10 @@ def stream_standings_snapshot(
         return joined.select(*_SNAP_KEY, *_COUNTS, refused.alias("refused"))
 
     run_to_completion(_start(flat, paths, upsert_sink(paths.output, checked)))
-    latest = latest_rows(spark, paths.output, _SNAP_KEY, [*_SNAP_KEY, *_COUNTS, "refused"])
+    written = T.StructType(
+        [flat.schema[c] for c in [*_SNAP_KEY, *_COUNTS]] + [T.StructField("refused", T.BooleanType())]
+    )
+    latest = latest_rows(spark, paths.output, _SNAP_KEY, [*_SNAP_KEY, *_COUNTS, "refused"], written)
     return latest.filter(~F.col("refused")).select(*_SNAP_KEY, *_COUNTS)
 
 
@@ -185,7 +189,7 @@ def stream_fetch_failure_rate(
     )
     run_to_completion(_start(flat, paths, upsert_sink(paths.output)))
     cols = ["window_start", "responses", "failed", "failure_rate"]
-    return latest_rows(spark, paths.output, ["window_start"], cols).select(*cols)
+    return latest_rows(spark, paths.output, ["window_start"], cols, flat.schema).select(*cols)
 
 
 def stream_fetch_failure_rate_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -233,7 +237,7 @@ def incremental_ingestion(
         .start()
     )
     run_to_completion(query)
-    return spark.read.parquet(warehouse.outcomes).select(*I.OUTCOME_COLUMNS)
+    return read_batches(spark, warehouse.outcomes, I.OUTCOME_SCHEMA).select(*I.OUTCOME_COLUMNS)
 
 
 def incremental_ingestion_job(spark: SparkSession, source_dir: str) -> DataFrame:
