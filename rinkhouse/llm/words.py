@@ -56,6 +56,11 @@ def _spans(values: np.ndarray, base: np.uint64, start: np.ndarray, end: np.ndarr
     return mix((sums[end] - sums[start]) * down[start])
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hash of the bytes data[start:end] of each pair."""
+    return _spans(_VALUES[data], _BYTE, start, end)
+
+
 @dataclass
 class Words:
     """Words of consecutive rows: row i has the words first[i]:first[i + 1]."""
@@ -123,5 +128,5 @@ def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Wo
     cut[offsets] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
-    hashes = _spans(_VALUES[data], _BYTE, start, end)
+    hashes = span_hashes(data, start, end)
     return Words(data, start, end, hashes, np.searchsorted(start, offsets))
