@@ -34,8 +34,11 @@ PASSAGE = START + CHOICE - 1
 #: Rows before each suffix in sorted order that it is compared with.
 NEIGHBOURS = 4
 
-_SUFFIX = "after binary, before binary, id long, place long"
-_MATCH = "id long, start long, end long, other long, after binary, before binary, place long"
+_SUFFIX = "after binary, before binary, id long, places array<long>"
+_MATCH = "id long, places array<long>, left long, right long, other long, after binary, before binary"
+
+
+_SUFFIX_NAMES, _MATCH_NAMES = ([f.split()[0] for f in schema.split(", ")] for schema in (_SUFFIX, _MATCH))
 
 
 def _running(values: np.ndarray, pick: np.ufunc, n: int, fill: int) -> np.ndarray:
@@ -61,7 +64,10 @@ def minimisers(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words after and before each shared minimiser, four bytes for each; zeros stand past the text's ends."""
+    """The words after and before each shared minimiser, four bytes for each; zeros stand past the text's ends.
+
+    Places of a text with equal words around them share a row.
+    """
     for batch in batches:
         ids = batch["id"].to_numpy()
         for a, b, data, offsets in slices(batch["text"]):
@@ -76,8 +82,14 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             after, before = at[:, None] + np.arange(PASSAGE), at[:, None] - np.arange(1, CHOICE)
             after = signs[np.where(after < words.first[row + 1][:, None], after, -1)]
             before = signs[np.where(before >= words.first[row][:, None], before, -1)]
-            columns = [pa.array([x.tobytes() for x in part.astype(">u4")], pa.binary()) for part in (after, before)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(ids[a + row]), pa.array(place)], ["after", "before", "id", "place"])
+            around = np.concatenate((row[:, None], after, before), 1).astype(">u4")
+            around = around.view(f"V{4 * around.shape[1]}").ravel()
+            order = np.argsort(around, kind="stable")
+            new = np.flatnonzero(np.concatenate(([True], around[order][1:] != around[order][:-1])))
+            one = order[new]
+            columns = [pa.array([x.tobytes() for x in part[one].astype(">u4")], pa.binary()) for part in (after, before)]
+            same = pa.ListArray.from_arrays(pa.array(np.append(new, len(order)), pa.int32()), pa.array(place[order]))
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(ids[a + row[one]]), same], _SUFFIX_NAMES)
 
 
 def _equal_words(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -87,12 +99,12 @@ def _equal_words(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Passages that sorted suffixes share with the rows before them, and the rows at both ends of the task."""
-    names, held, first = _SUFFIX.replace(" binary", "").replace(" long", "").split(", "), None, True
+    held, first = None, True
 
     def edges(rows: pa.Table) -> pa.RecordBatch:
         nothing = pa.nulls(len(rows), pa.int64())
-        columns = [rows["id"], nothing, nothing, nothing, rows["after"], rows["before"], rows["place"]]
-        return pa.table(columns, [f.split()[0] for f in _MATCH.split(", ")]).combine_chunks().to_batches()[0]
+        columns = [rows["id"], rows["places"], nothing, nothing, nothing, rows["after"], rows["before"]]
+        return pa.table(columns, _MATCH_NAMES).combine_chunks().to_batches()[0]
 
     for batch in batches:
         if not len(batch):
@@ -103,18 +115,18 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = False
         known = 0 if held is None else len(held)
         table = table if held is None else pa.concat_tables([held, table])
-        after, before = (np.frombuffer(b"".join(table[n].to_pylist()), np.uint32).reshape(len(table), -1) for n in names[:2])
-        ids, place = table["id"].to_numpy(), table["place"].to_numpy()
+        after, before = (np.frombuffer(b"".join(table[n].to_pylist()), np.uint32).reshape(len(table), -1) for n in _SUFFIX_NAMES[:2])
+        ids, places = table["id"].to_numpy(), table["places"].combine_chunks()
         for back in range(1, NEIGHBOURS + 1):
             here = np.arange(max(known, back), len(table))
             there = here - back
             right, left = _equal_words(after[here], after[there]), _equal_words(before[here], before[there])
             long = (right + left >= PASSAGE) & (ids[here] != ids[there])
             here, there, right, left = here[long], there[long], right[long], left[long]
+            empty = pa.nulls(len(here), pa.binary())
             for x, y in ((here, there), (there, here)):
-                spans = {"id": ids[x], "start": place[x] - left, "end": place[x] + right, "other": ids[y]}
-                empty = pa.nulls(len(x), pa.binary())
-                yield pa.RecordBatch.from_pydict(spans | {"after": empty, "before": empty, "place": pa.nulls(len(x), pa.int64())})
+                columns = [pa.array(ids[x]), places.take(pa.array(x)), pa.array(left), pa.array(right), pa.array(ids[y]), empty, empty]
+                yield pa.RecordBatch.from_arrays(columns, _MATCH_NAMES)
         held = table.slice(max(0, len(table) - NEIGHBOURS))
     if held is not None:
         yield edges(held)
@@ -153,11 +165,14 @@ def repeated_passages(docs: DataFrame, folder: str) -> DataFrame:
     docs = docs.select(F.col("id").cast("long").alias("id"), "text")
     summary = stored("summary", docs.mapInArrow(keys, "id long, key long, n_words long"))
     texts = texts_with_places(docs, shared_anchors(docs, minimisers), summary)
-    order = ["after", "before", "id", "place"]
+    order = ["after", "before", "id"]
     suffixes = stored("suffixes", texts.mapInArrow(_suffixes, _SUFFIX))
     found = stored("found", suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare, _MATCH))
-    edges = found.filter("start is null").select(*order).repartition(1).sortWithinPartitions(*order)
-    spans = found.union(edges.mapInArrow(_compare, _MATCH)).filter("start is not null")
+    edges = found.filter("other is null").select(*order, "places").repartition(1).sortWithinPartitions(*order)
+    matches = found.union(edges.mapInArrow(_compare, _MATCH)).filter("other is not null")
+    spans = matches.select("id", "left", "right", "other", F.explode("places").alias("place")).select(
+        "id", (F.col("place") - F.col("left")).alias("start"), (F.col("place") + F.col("right")).alias("end"), "other"
+    )
     merged = spans.groupBy("id").agg(F.collect_set(F.struct("start", "end", "other")).alias("spans"))
     parts = merged.select("id", F.inline(_merged(F.col("spans"))))
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 _BYTE, _WORD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD95)
 _VALUES = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _GAP = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-_LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
+LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 #: Bytes of text handled at once; longer texts form a slice of their own.
@@ -121,7 +121,7 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, in
 def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
     """Words of the rows cut from ``data`` by ``offsets``; ``lower`` folds A-Z first."""
     if lower:
-        data = _LOWER[data]
+        data = LOWER[data]
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~_GAP[data]
     cut = np.zeros(len(data) + 1, bool)
@@ -130,3 +130,12 @@ def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Wo
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
     hashes = span_hashes(data, start, end)
     return Words(data, start, end, hashes, np.searchsorted(start, offsets))
+
+
+def group_starts(*sorted_columns: np.ndarray) -> np.ndarray:
+    """Where each run of equal rows starts."""
+    new = np.zeros(len(sorted_columns[0]), bool)
+    new[:1] = True
+    for column in sorted_columns:
+        new[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(new)
