@@ -28,6 +28,8 @@ EDIT_RATE = 0.1
 BLOCK_BYTES = 32 << 20
 
 _FACTOR, _SHIFT, _ONE = np.uint64(0x9E3779B97F4A7C15), np.uint64(64 - 22), 1 << 40
+#: Candidates aligned at once.
+_TOGETHER = 256
 _FOUND = "array<struct<item_id:long,start:long,end:long,edits:long>>"
 
 
@@ -70,41 +72,57 @@ class Items:
         at, row, item = np.repeat(at, n), np.repeat(row, n), self.item[hit]
         band = (at - self.place[hit]) // (self.budget[item] + 1)
         # A band takes the diagonals of two steps; each hit counts in two bands.
-        keys = np.concatenate([np.stack((row, item, band - k)) for k in (0, 1)], 1)
+        keys = np.concatenate([np.stack((row, item, band - k, self.place[hit])) for k in (0, 1)], 1)
         keys = keys[:, np.lexsort(keys[::-1])]
+        keys = keys[:3, group_starts(*keys)]  # each q-gram of the item counts once
         first = group_starts(*keys)
         counts = np.diff(np.append(first, keys.shape[1]))
         row, item, band = keys[:, first[counts >= self.least[keys[1, first]]]]
+        step, begin = self.budget[item] + 1, offsets[row]
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for r, i, b in zip(row.tolist(), item.tolist(), band.tolist(), strict=True):
-            step = int(self.budget[i]) + 1
-            found = align(self.texts[i], text[offsets[r] : offsets[r + 1]], b * step - int(offsets[r]), (b + 2) * step - int(offsets[r]), step - 1)
-            if found and found < best.get((r, i), (math.inf,)):
-                best[r, i] = found
+        for a in range(0, len(row), _TOGETHER):
+            part = slice(a, a + _TOGETHER)
+            texts = [text[offsets[r] : offsets[r + 1]] for r in row[part]]
+            low = band[part] * step[part] - begin[part]
+            found = align([self.texts[i] for i in item[part]], texts, low, low + 2 * step[part], step[part] - 1)
+            for r, i, one in zip(row[part].tolist(), item[part].tolist(), found, strict=True):
+                if one and one < best.get((r, i), (math.inf,)):
+                    best[r, i] = one
         return [(r, i, start, end, edits) for (r, i), (edits, start, end) in best.items()]
 
 
-def align(item: np.ndarray, text: np.ndarray, low: int, high: int, budget: int) -> tuple[int, int, int] | None:
-    """Fewest edits, start and end of the item in the text on diagonals from ``low`` to ``high``, if within the budget."""
+def align(
+    items: list[np.ndarray], texts: list[np.ndarray], low: np.ndarray, high: np.ndarray, budget: np.ndarray
+) -> list[tuple[int, int, int] | None]:
+    """Fewest edits, start and end of each item in its text on diagonals from ``low`` to ``high``, if within the budget."""
     low, width = low - budget, high - low + 2 * budget
-    column = low + np.arange(width)
-    padded = np.full(len(item) + width + 1, 256, np.int16)  # no byte equals what stands outside the text
-    a, b = max(0, low), min(len(text), low + len(item) + width)
-    if b <= a:
-        return None
-    padded[a - low : b - low] = text[a:b]
-    slope, wall = np.arange(width) * _ONE, np.int64(1 << 61)
+    most, long = int(width.max()), np.array([len(t) for t in items])
+    signs = np.full((len(items), int(long.max())), 257, np.int16)
+    padded = np.full((len(items), signs.shape[1] + most), 256, np.int16)  # no byte equals what stands outside the text
+    for i, (item, text) in enumerate(zip(items, texts, strict=True)):
+        signs[i, : len(item)] = item
+        a, b = max(0, int(low[i])), min(len(text), int(low[i]) + padded.shape[1])
+        if a < b:
+            padded[i, a - low[i] : b - low[i]] = text[a:b]
+    ends = np.array([len(t) for t in texts])[:, None]
+    column, slope, wall = low[:, None] + np.arange(most), np.arange(most) * _ONE, np.int64(1 << 61)
+    outside = np.arange(most) >= width[:, None]
     # Each cell holds its edits and, below them, where its path began.
-    cell = np.where((column >= 0) & (column <= len(text)), np.arange(width), wall)
-    for i, byte in enumerate(item):
-        new = cell + _ONE * (padded[i : i + width] != byte)
-        new[:-1] = np.minimum(new[:-1], cell[1:] + _ONE)
-        new = np.minimum.accumulate(new - slope) + slope
-        new[(column + i + 1 < 0) | (column + i + 1 > len(text))] = wall
+    cell = np.where((column < 0) | (column > ends) | outside, wall, np.arange(most))
+    out: list[tuple[int, int, int] | None] = [None] * len(items)
+    for i in range(signs.shape[1]):
+        new = cell + _ONE * (padded[:, i : i + most] != signs[:, i : i + 1])
+        new[:, :-1] = np.minimum(new[:, :-1], cell[:, 1:] + _ONE)
+        new = np.minimum.accumulate(new - slope, 1) + slope
+        column += 1
+        new[(column < 0) | (column > ends) | outside] = wall
         cell = new
-    end = int(cell.argmin())
-    edits, begin = divmod(int(cell[end]), _ONE)
-    return (edits, low + begin, low + end + len(item)) if edits <= budget else None
+        for k in np.flatnonzero(long == i + 1):
+            end = int(cell[k].argmin())
+            edits, begin = divmod(int(cell[k, end]), _ONE)
+            if edits <= budget[k]:
+                out[k] = edits, int(low[k]) + begin, int(column[k, end])
+    return out
 
 
 def contamination_finder(items: DataFrame):
