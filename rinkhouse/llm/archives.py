@@ -27,6 +27,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rinkhouse.llm.words import small_batches
 from rinkhouse.session import new_location
 
 RECORDS, INDEX = "archive/records.warc.gz", "indexes/blocks.json"
@@ -125,6 +126,7 @@ def _pack(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordB
 def write_packages(pages: DataFrame, folder: str) -> DataFrame:
     """Write pages (``PAGE``) as packages in ``folder``; returns their names and numbers of records."""
     spark = pages.sparkSession
+    small_batches(spark)
     written = pages.mapInArrow(lambda batches: _pack(batches, f"{folder}/packages"), "name string, records long")
     written.write.parquet(f"{folder}/finished")
     return spark.read.schema("name string, records long").parquet(f"{folder}/finished")

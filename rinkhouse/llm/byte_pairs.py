@@ -22,12 +22,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkhouse.llm.words import slices, span_hashes
+from rinkhouse.llm.words import slices, small_batches, span_hashes
 
 _SHIFT = np.uint64(64 - 18)
 _NONE = np.int32(2**31 - 1)
 #: Bytes of text whose vocabulary is encoded at once.
-BATCH_BYTES = 12 << 20
+BATCH_BYTES = 8 << 20
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 
@@ -245,6 +245,7 @@ def codec(spark: SparkSession, rank_file: str):
     The rank file is read once, where this is called; its few hundred kilobytes
     go to the executors as a broadcast.
     """
+    small_batches(spark)
     with open(rank_file, "rb") as f:
         content = spark.sparkContext.broadcast(f.read())
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkhouse.llm.words import LOWER, group_starts, slices
+from rinkhouse.llm.words import LOWER, group_starts, slices, small_batches
 
 Q = 8
 #: Edits allowed for each byte of an item.
@@ -127,6 +127,7 @@ def align(
 
 def contamination_finder(items: DataFrame):
     """A function of a text column that gives the items (id, text) found in it: item_id, start, end, edits."""
+    small_batches(items.sparkSession)
     items = items.filter("id is not null and text is not null").select(F.col("id").cast("long").alias("id"), "text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // BLOCK_BYTES)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkhouse.llm.words import slices
+from rinkhouse.llm.words import slices, small_batches
 
 UNKNOWN = "und"
 #: Labelled texts of each language that train the network, and the letters taken from each.
@@ -172,6 +172,7 @@ def labelled_sample(labelled: DataFrame) -> tuple[list[str], list[str]]:
 
 def language_detector(labelled: DataFrame):
     """Train on labelled texts (id, text, lang); returns a function of a text column giving struct (lang, score)."""
+    small_batches(labelled.sparkSession)
     texts, labels = labelled_sample(labelled)
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     if not texts:

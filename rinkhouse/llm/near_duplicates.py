@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkhouse.llm.components import connected_components
-from rinkhouse.llm.words import find_words, slices
+from rinkhouse.llm.words import find_words, slices, small_batches
 from rinkhouse.session import new_location
 
 BANDS, ROWS, BITS = 30, 4, 4
@@ -143,6 +143,7 @@ def near_duplicates(docs: DataFrame, folder: str, words: int = 5, percent: int =
     Intermediate tables go to ``folder``.
     """
     spark = docs.sparkSession
+    small_batches(spark)
 
     def stored(name: str, frame: DataFrame) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkhouse.llm.passages import shared_anchors, text_keys, texts_with_places
-from rinkhouse.llm.words import Words, find_words, slices
+from rinkhouse.llm.words import Words, find_words, slices, small_batches
 from rinkhouse.session import new_location
 
 #: Words of the hashed start of a suffix, and starts of which the smallest is kept; they add up to one more than a passage.
@@ -150,6 +150,7 @@ def repeated_passages(docs: DataFrame, folder: str) -> DataFrame:
     ``other`` is the smallest id found to share some of the passage.
     """
     spark = docs.sparkSession
+    small_batches(spark)
 
     def stored(name: str, frame: DataFrame) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rinkhouse.llm.passages import after_first, by_hash, first_texts, group_bounds, rows, shared_anchors, text_keys, texts_with_places
 from rinkhouse.llm.passages import ROW
-from rinkhouse.llm.words import Words, find_words, slices
+from rinkhouse.llm.words import Words, find_words, slices, small_batches
 from rinkhouse.session import new_location
 
 PERIOD = 31
@@ -103,6 +103,7 @@ def repeated_windows(docs: DataFrame, folder: str, window: int = 50) -> tuple[Da
     The second has the documents that lose part of their words: id, n_removed, kept.
     """
     spark = docs.sparkSession
+    small_batches(spark)
 
     def stored(name: str, frame: DataFrame) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkhouse.llm.byte_pairs import word_starts
-from rinkhouse.llm.words import slices
+from rinkhouse.llm.words import slices, small_batches
 
 #: Bytes that one lane runs through.
 CHUNK = 96
@@ -227,6 +227,7 @@ def _white_words(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def token_counter(spark: SparkSession, vocabulary_file: str):
     """A function of a text column that gives its number of tokens."""
+    small_batches(spark)
     with open(vocabulary_file, encoding="utf-8") as f:
         content = spark.sparkContext.broadcast(f.read())
 

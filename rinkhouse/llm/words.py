@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 _BYTE, _WORD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD95)
 _VALUES = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -23,6 +24,8 @@ _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 #: Bytes of text handled at once; longer texts form a slice of their own.
 SLICE_BYTES = 1 << 20
+#: Texts in one Arrow batch.
+BATCH_ROWS = 2000
 
 
 def _power(base: np.uint64, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,6 +99,11 @@ class Words:
         )
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand Python workers ``BATCH_ROWS`` texts at once, which keeps their memory low next to the executor's heap."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a string column and the offsets of its rows; null counts as empty."""
     column = pc.fill_null(column, "")
