@@ -1,9 +1,9 @@
 """Team and game analytics over the built games and team statistics.
 
 A final game is a game of the games dimension whose status, trimmed and
-ignoring case, is ``final`` and which has both scores.  A team result is
-one team's view of a final game against another team; a team playing
-itself yields no result.
+ignoring case, is ``final`` and which has both scores and both teams.  A team
+result is one team's view of a final game.  Records count both results of a team
+that plays itself; form and running totals leave such games out.
 """
 
 from __future__ import annotations
@@ -17,15 +17,19 @@ from rinkhouse.plans.warehouse import WarehouseBuild
 def final_games(games: DataFrame) -> DataFrame:
     status = F.lower(F.trim(F.col("status")))
     return games.filter(
-        (status == "final") & F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
+        (status == "final")
+        & F.col("home_score").isNotNull()
+        & F.col("away_score").isNotNull()
+        & F.col("home_team_id").isNotNull()
+        & F.col("away_team_id").isNotNull()
     )
 
 
-def team_results(games: DataFrame) -> DataFrame:
-    """One row per team and final game against another team: side, goals for and against."""
-    finals = final_games(games).filter(
-        F.col("away_team_id").isNotNull() & (F.col("home_team_id") != F.col("away_team_id"))
-    )
+def team_results(games: DataFrame, against_itself: bool = False) -> DataFrame:
+    """One row per team and final game: side, goals for and against; games of a team against itself on request."""
+    finals = final_games(games)
+    if not against_itself:
+        finals = finals.filter(F.col("home_team_id") != F.col("away_team_id"))
     sides = F.explode(
         F.array(
             F.struct(
@@ -63,19 +67,17 @@ def _record_aggs():
 
 def team_season_record(games: DataFrame) -> DataFrame:
     """Per (season, team): games, wins, losses, ties, goals for and against."""
-    return team_results(games).groupBy("season", "team_id").agg(*_record_aggs())
+    return team_results(games, against_itself=True).groupBy("season", "team_id").agg(*_record_aggs())
 
 
 def home_away_splits(games: DataFrame) -> DataFrame:
     """Team results per (season, team, side)."""
-    return team_results(games).groupBy("season", "team_id", "side").agg(*_record_aggs())
+    return team_results(games, against_itself=True).groupBy("season", "team_id", "side").agg(*_record_aggs())
 
 
 def head_to_head(games: DataFrame) -> DataFrame:
     """Season series of every pair of teams that met in final games (team_a < team_b)."""
-    finals = final_games(games).filter(
-        F.col("away_team_id").isNotNull() & (F.col("home_team_id") != F.col("away_team_id"))
-    )
+    finals = final_games(games).filter(F.col("home_team_id") != F.col("away_team_id"))
     a = F.least("home_team_id", "away_team_id")
     a_home = F.col("home_team_id") == a
     a_goals = F.when(a_home, F.col("home_score")).otherwise(F.col("away_score"))
@@ -98,28 +100,32 @@ def head_to_head(games: DataFrame) -> DataFrame:
 
 
 def _team_order():
-    return [F.col("game_date").asc_nulls_first(), F.col("game_id")]
+    return [F.col("game_date"), F.col("game_id")]
+
+
+def _dated_results(games: DataFrame) -> DataFrame:
+    return team_results(games).filter(F.col("game_date").isNotNull() & F.col("season").isNotNull())
 
 
 def team_rolling_form(games: DataFrame, window: int = 10) -> DataFrame:
-    """At every result: wins and goal difference over the team's last ``window`` results."""
-    res = team_results(games)
-    w = Window.partitionBy("team_id").orderBy(*_team_order()).rowsBetween(-(window - 1), 0)
+    """At every result: wins and goal difference over the team's last ``window`` results of the season."""
+    res = _dated_results(games)
+    w = Window.partitionBy("season", "team_id").orderBy(*_team_order()).rowsBetween(-(window - 1), 0)
     diff = F.col("goals_for") - F.col("goals_against")
     return res.select(
+        "season",
         "team_id",
         "game_id",
-        "season",
         "game_date",
-        F.count("*").over(w).cast("int").alias("recent_games"),
-        F.count_if(F.col("goals_for") > F.col("goals_against")).over(w).cast("int").alias("recent_wins"),
-        F.sum(diff).over(w).cast("long").alias("recent_goal_diff"),
+        F.count("*").over(w).cast("int").alias("window_games"),
+        F.count_if(F.col("goals_for") > F.col("goals_against")).over(w).cast("int").alias("wins_last10"),
+        F.sum(diff).over(w).cast("long").alias("goal_diff_last10"),
     )
 
 
 def goal_differential_running(games: DataFrame) -> DataFrame:
     """Running season totals per team after every result."""
-    res = team_results(games)
+    res = _dated_results(games)
     w = Window.partitionBy("season", "team_id").orderBy(*_team_order()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -193,7 +199,7 @@ def team_season_stats(games: DataFrame, team_stats: DataFrame) -> DataFrame:
         F.sum("hits").alias("hits"),
         F.sum("power_play_goals").alias("power_play_goals"),
         F.count_if(F.col("penalty_kill_success")).alias("pk_successes"),
-        F.count("penalty_kill_success").alias("pk_decided"),
+        F.count("penalty_kill_success").alias("pk_known"),
     )
     return agg.select(
         "season",
@@ -204,7 +210,8 @@ def team_season_stats(games: DataFrame, team_stats: DataFrame) -> DataFrame:
         "hits",
         "power_play_goals",
         F.when(F.col("shots") > 0, F.col("goals") / F.col("shots")).alias("shooting_pct"),
-        F.when(F.col("pk_decided") > 0, F.col("pk_successes") / F.col("pk_decided")).alias("penalty_kill_rate"),
+        "pk_known",
+        F.when(F.col("pk_known") > 0, F.col("pk_successes") / F.col("pk_known")).alias("pk_success_rate"),
     )
 
 

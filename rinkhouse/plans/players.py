@@ -155,18 +155,21 @@ def approx_distinct_players(lines: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
-def top_scorers(player_stats: DataFrame, games: DataFrame, k: int = 10) -> DataFrame:
+def top_scorers(player_stats: DataFrame, games: DataFrame, players: DataFrame, k: int = 10) -> DataFrame:
     """Each season's scoring leaders: players ranked in the top ``k`` by points, ties included."""
     totals = player_season_totals(player_stats, games).filter(F.col("season").isNotNull())
     w = Window.partitionBy("season").orderBy(F.desc("points"))
     ranked = totals.withColumn("rank", F.rank().over(w))
-    return ranked.filter(F.col("rank") <= k).select("season", "rank", "player_id", "games", "goals", "assists", "points")
+    named = ranked.filter(F.col("rank") <= k).join(players.select("player_id", "full_name", "team_id"), "player_id", "left")
+    return named.select("season", "rank", "player_id", "full_name", "team_id", "points", "goals", "assists")
 
 
 def team_rosters(players: DataFrame) -> DataFrame:
-    """Current roster size per team and position among players not marked inactive."""
-    current = players.filter(F.col("team_id").isNotNull() & F.coalesce(F.col("active"), F.lit(True)))
-    return current.groupBy("team_id", "position").agg(F.count("*").alias("players"))
+    """Current roster size per team and position, and how many of its players are marked active."""
+    current = players.filter(F.col("team_id").isNotNull())
+    return current.groupBy("team_id", "position").agg(
+        F.count("*").alias("players"), F.count_if("active").alias("active_players")
+    )
 
 
 # Jobs ---------------------------------------------------------------------------
@@ -214,7 +217,7 @@ def approx_distinct_players_job(spark: SparkSession, source_dir: str) -> DataFra
 
 def top_scorers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     _, stats, games = _stats(spark, source_dir)
-    return top_scorers(stats, games)
+    return top_scorers(stats, games, WarehouseBuild(spark, source_dir).players())
 
 
 def team_rosters_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -105,14 +105,15 @@ FINALS_CTE = """
 finals AS (
   SELECT * FROM games
   WHERE lower(trim(status)) = 'final' AND home_score IS NOT NULL AND away_score IS NOT NULL
+    AND home_team_id IS NOT NULL AND away_team_id IS NOT NULL
 ),
 results AS (
   SELECT game_id, season, game_date, 'home' AS side, home_team_id AS team_id, away_team_id AS opponent_id,
          home_score AS goals_for, away_score AS goals_against
-  FROM finals WHERE away_team_id IS NOT NULL AND home_team_id <> away_team_id
+  FROM finals
   UNION ALL
   SELECT game_id, season, game_date, 'away', away_team_id, home_team_id, away_score, home_score
-  FROM finals WHERE away_team_id IS NOT NULL AND home_team_id <> away_team_id
+  FROM finals
 )"""
 
 LEDGER_CTE = """
@@ -398,18 +399,18 @@ SELECT season, team_id, game_id, game_date,
   CAST(count(*) OVER w AS INTEGER) AS games_to_date,
   CAST(count_if(goals_for > goals_against) OVER w AS INTEGER) AS wins_to_date,
   CAST(sum(goals_for - goals_against) OVER w AS BIGINT) AS goal_diff_to_date
-FROM results
-WINDOW w AS (PARTITION BY season, team_id ORDER BY game_date NULLS FIRST, game_id
+FROM results WHERE team_id <> opponent_id AND game_date IS NOT NULL AND season IS NOT NULL
+WINDOW w AS (PARTITION BY season, team_id ORDER BY game_date, game_id
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
 TEAM_ROLLING_FORM = _with(TEAMS_CTE, GAMES_CTE, FINALS_CTE) + """
-SELECT team_id, game_id, season, game_date,
-  CAST(count(*) OVER w AS INTEGER) AS recent_games,
-  CAST(count_if(goals_for > goals_against) OVER w AS INTEGER) AS recent_wins,
-  CAST(sum(goals_for - goals_against) OVER w AS BIGINT) AS recent_goal_diff
-FROM results
-WINDOW w AS (PARTITION BY team_id ORDER BY game_date NULLS FIRST, game_id ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+SELECT season, team_id, game_id, game_date,
+  CAST(count(*) OVER w AS INTEGER) AS window_games,
+  CAST(count_if(goals_for > goals_against) OVER w AS INTEGER) AS wins_last10,
+  CAST(sum(goals_for - goals_against) OVER w AS BIGINT) AS goal_diff_last10
+FROM results WHERE team_id <> opponent_id AND game_date IS NOT NULL AND season IS NOT NULL
+WINDOW w AS (PARTITION BY season, team_id ORDER BY game_date, game_id ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
 """
 
 REST_DAYS = _with(TEAMS_CTE, GAMES_CTE) + """
@@ -452,8 +453,9 @@ TEAM_SEASON_STATS = _with(*FACTS) + """
 SELECT season, team_id, count(*) AS games, CAST(sum(goals) AS BIGINT) AS goals, CAST(sum(shots) AS BIGINT) AS shots,
        CAST(sum(hits) AS BIGINT) AS hits, CAST(sum(power_play_goals) AS BIGINT) AS power_play_goals,
        CASE WHEN sum(shots) > 0 THEN sum(goals) / sum(shots) END AS shooting_pct,
+       count(penalty_kill_success) AS pk_known,
        CASE WHEN count(penalty_kill_success) > 0
-            THEN count_if(penalty_kill_success) / count(penalty_kill_success) END AS penalty_kill_rate
+            THEN count_if(penalty_kill_success) / count(penalty_kill_success) END AS pk_success_rate
 FROM j GROUP BY season, team_id
 """
 
@@ -522,8 +524,8 @@ WHERE s.time_on_ice_seconds IS NOT NULL GROUP BY p.position
 """
 
 TEAM_ROSTERS = _with(*WAREHOUSE[:2]) + """
-SELECT team_id, position, count(*) AS players FROM players
-WHERE team_id IS NOT NULL AND coalesce(active, true) GROUP BY ALL
+SELECT team_id, position, count(*) AS players, count(*) FILTER (WHERE active) AS active_players FROM players
+WHERE team_id IS NOT NULL GROUP BY ALL
 """
 
 TOP_SCORERS = _with(*FACTS) + _PGS_GAMES + """
@@ -533,8 +535,8 @@ TOP_SCORERS = _with(*FACTS) + _PGS_GAMES + """
   FROM pg WHERE season IS NOT NULL GROUP BY season, player_id
 )
 SELECT season, CAST(rank() OVER (PARTITION BY season ORDER BY points DESC) AS INTEGER) AS rank,
-       player_id, games, goals, assists, points
-FROM t QUALIFY rank <= 10
+       t.player_id, p.full_name, p.team_id, points, goals, assists
+FROM t LEFT JOIN players p USING (player_id) QUALIFY rank <= 10
 """
 
 PLAYER_TEAM_HISTORY = """
@@ -752,10 +754,10 @@ UNION ALL SELECT 'standings_snapshot', (SELECT count(*) FROM snapshots),
 """
 
 STUCK_RUNS = _with(LEDGER_CTE) + """
-SELECT run_id, dag_id, endpoint, started_at,
+SELECT run_id, endpoint, started_at,
        (epoch_us(TIMESTAMP '2025-07-02 00:00:00') - epoch_us(started_at)) / 3.6e9 AS hours_open
 FROM run_state
-WHERE status = 'running' AND started_at IS NOT NULL AND started_at < TIMESTAMP '2025-07-01 18:00:00'
+WHERE status = 'running' AND started_at IS NOT NULL AND started_at < TIMESTAMP '2025-07-01 00:00:00'
 """
 
 REFERENCE = {
