@@ -35,11 +35,10 @@ def team_form_before(games: DataFrame) -> DataFrame:
         "game_id", "season", "game_date", F.explode(F.array("home_team_id", "away_team_id")).alias("team_id")
     ).filter(F.col("team_id").isNotNull()).distinct()
     appearances = sides.join(results.select("team_id", "game_id", "win", "diff", "is_result"), ["team_id", "game_id"], "left")
-    # The previous appearances, scheduled ones included, hold the last results.
-    recent = Window.partitionBy("team_id", "season").orderBy("game_date", "game_id").rowsBetween(-4 * FORM_GAMES, -1)
-    hist = F.filter(
-        F.collect_list(F.struct("is_result", "win", "diff")).over(recent), lambda s: s["is_result"] == 1
+    recent = Window.partitionBy("team_id", "season").orderBy("game_date", "game_id").rowsBetween(
+        Window.unboundedPreceding, -1
     )
+    hist = F.collect_list(F.when(F.col("is_result") == 1, F.struct("win", "diff"))).over(recent)
     last = F.slice(hist, F.greatest(F.size(hist) - FORM_GAMES + 1, F.lit(1)), FORM_GAMES)
     n = F.size(last)
     wins = F.aggregate(last, F.lit(0), lambda acc, s: acc + s["win"])

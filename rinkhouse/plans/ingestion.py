@@ -155,18 +155,23 @@ def _max_id(df: DataFrame, col: str) -> int:
 def daily_ingestion(
     responses: DataFrame,
     warehouse: Warehouse,
+    batch_id: str,
     now: datetime = AS_OF,
-    batch_id: str = "batch-0",
     dag_id: str = L.DAG_ID,
     source: str = L.SOURCE,
 ) -> DataFrame:
-    """Land one batch of responses; returns the per-response outcome table."""
+    """Land one batch of responses; returns the per-response outcome table.
+
+    A batch that ran before keeps its first ids, so running it again changes nothing
+    even if later batches have landed since.
+    """
     spark = responses.sparkSession
     configure(spark)
     earlier_events = read_batches(spark, warehouse.run_events, RUN_EVENTS, exclude_batch=batch_id)
     earlier_payloads = read_batches(spark, warehouse.raw_payloads, LANDED_SCHEMA, exclude_batch=batch_id)
-    run_start = _max_id(earlier_events, "run_id") + 1
-    payload_start = _max_id(earlier_payloads, "id") + 1
+    before = read_batch(spark, warehouse.outcomes, OUTCOME_SCHEMA, batch_id).agg(F.min("run_id"), F.min("payload_id")).first()
+    run_start = before[0] or _max_id(earlier_events, "run_id") + 1
+    payload_start = before[1] or _max_id(earlier_payloads, "id") + 1
 
     staged = stage_responses(responses, now, warehouse.stage(batch_id))
     identified = identify(staged, run_start, payload_start)
@@ -223,14 +228,14 @@ def daily_ingestion_job(spark: SparkSession, source_dir: str, now: datetime = AS
     """Ingest every response in ``source_dir`` into a fresh warehouse."""
     feed = FeedTables(spark, source_dir)
     wh = Warehouse(new_location(spark, "daily_ingestion"))
-    return daily_ingestion(feed.api_responses, wh, now=now)
+    return daily_ingestion(feed.api_responses, wh, "all", now=now)
 
 
 def land_payloads_job(spark: SparkSession, source_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The raw payload table after landing every response, payload as JSON text."""
     feed = FeedTables(spark, source_dir)
     wh = Warehouse(new_location(spark, "land_payloads"))
-    daily_ingestion(feed.api_responses, wh, now=now)
+    daily_ingestion(feed.api_responses, wh, "all", now=now)
     return landed_payloads(spark, wh).select(
         "id", "request_id", "attempt", "run_id", "endpoint", "fetched_at", F.to_json("payload").alias("payload")
     )
@@ -240,6 +245,6 @@ def ingest_then_latest_job(spark: SparkSession, source_dir: str, now: datetime =
     """Land the responses, then read back the newest landed payload."""
     feed = FeedTables(spark, source_dir)
     wh = Warehouse(new_location(spark, "ingest_then_latest"))
-    daily_ingestion(feed.api_responses, wh, now=now)
+    daily_ingestion(feed.api_responses, wh, "all", now=now)
     stored = landed_payloads(spark, wh)
     return stored.orderBy(F.desc("id")).limit(1).select(F.to_json("payload").alias("payload"))

@@ -9,6 +9,7 @@ so the result can be written once and replayed without fetching again.
 
 from __future__ import annotations
 
+import http.client
 import json
 import time
 import urllib.error
@@ -37,11 +38,13 @@ class UrllibTransport:
 
     def get(self, url: str) -> tuple[int, str]:
         try:
-            with urllib.request.urlopen(url, timeout=self.timeout) as resp:
-                return resp.status, resp.read().decode("utf-8", errors="replace")
-        except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", errors="replace")
-        except (urllib.error.URLError, OSError) as err:
+            try:
+                answer = urllib.request.urlopen(url, timeout=self.timeout)
+            except urllib.error.HTTPError as err:
+                answer = err
+            with answer:
+                return answer.status, answer.read().decode("utf-8", errors="replace")
+        except (http.client.HTTPException, OSError) as err:
             raise TransportError(str(err)) from err
 
     def close(self) -> None:

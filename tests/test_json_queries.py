@@ -127,6 +127,7 @@ def test_second_batch_ids_are_higher(spark, folder, tmp_path):
     wh = I.Warehouse(str(tmp_path / "wh"))
     a = I.daily_ingestion(early, wh, batch_id="a").collect()
     b = I.daily_ingestion(late, wh, batch_id="b").collect()
+    assert sorted(I.daily_ingestion(early, wh, batch_id="a").collect()) == sorted(a)  # its ids stay
     assert max(r.payload_id or 0 for r in a) < min(r.payload_id for r in b if r.payload_id)
     assert max(r.run_id for r in a) < min(r.run_id for r in b)
 
