@@ -4,15 +4,16 @@ Suffixes are kept only at minimisers: of each run of 31 short word windows, the
 with the smallest hash.  Equal passages choose equal minimisers, so any passage of
 50 words keeps one.  Suffixes whose first words stand in one text only are dropped;
 the others are sorted by the words that follow, and each is compared with the rows
-before it: words that agree to the right and to the left make the passage.
+before it: words that agree to the right and to the left make the passage.  A second
+sort, by the words that precede, finds partners that agree longest to the left.
 
 The sort is split by ranges of whole rows, so even a third of all suffixes being
 equal spreads over many tasks; the few rows at the edges of ranges are compared once
 more by themselves.  Documents with equal words repeat each other whole.  Null and
 empty texts hold no passage.
 
-Only neighbours in the sort are compared.  Where two documents share a few words
-more than the many that hold the same passage, those few may go unreported.
+Only neighbours in the two sorts are compared.  Where two documents share a few words
+more, on both sides, than the many that hold the same passage, those few may go unreported.
 """
 
 from __future__ import annotations
@@ -166,11 +167,16 @@ def repeated_passages(docs: DataFrame, folder: str) -> DataFrame:
     docs = docs.select(F.col("id").cast("long").alias("id"), "text")
     summary = stored("summary", docs.mapInArrow(keys, "id long, key long, n_words long"))
     texts = texts_with_places(docs, shared_anchors(docs, minimisers), summary)
-    order = ["after", "before", "id"]
     suffixes = stored("suffixes", texts.mapInArrow(_suffixes, _SUFFIX))
-    found = stored("found", suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare, _MATCH))
-    edges = found.filter("other is null").select(*order, "places").repartition(1).sortWithinPartitions(*order)
-    matches = found.union(edges.mapInArrow(_compare, _MATCH)).filter("other is not null")
+
+    def neighbours(*order: str) -> DataFrame:
+        """Passages shared by rows that are close in this order."""
+        dealt = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+        found = stored(f"by_{order[0]}", dealt.mapInArrow(_compare, _MATCH))
+        edges = found.filter("other is null").select(*order, "places").repartition(1).sortWithinPartitions(*order)
+        return found.union(edges.mapInArrow(_compare, _MATCH)).filter("other is not null")
+
+    matches = neighbours("after", "before", "id").union(neighbours("before", "after", "id"))
     spans = matches.select("id", "left", "right", "other", F.explode("places").alias("place")).select(
         "id", (F.col("place") - F.col("left")).alias("start"), (F.col("place") + F.col("right")).alias("end"), "other"
     )

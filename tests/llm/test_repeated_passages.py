@@ -3,6 +3,8 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from rinkhouse.llm.repeated_passages import repeated_passage_report
 
 
@@ -15,11 +17,12 @@ def expected(texts):
     return {(i, k) for i, w in words.items() for a in range(len(w) - 49) if len(holders[tuple(w[a : a + 50])]) > 1 for k in range(a, a + 50)}
 
 
-def test_covers_the_words_of_all_shared_windows(spark, tmp_path):
+@pytest.mark.parametrize("vocabulary", [500, 10**7])
+def test_covers_the_words_of_all_shared_windows(spark, tmp_path, vocabulary):
     rng = random.Random(8)
 
     def words(n):
-        return [rng.choice("abcdefghij") + str(rng.randrange(10**6)) for _ in range(n)]
+        return [f"w{rng.randrange(vocabulary)}" for _ in range(n)]
 
     passages = [words(n) for n in (49, 50, 51, 70, 120, 400)]
     texts = {}
