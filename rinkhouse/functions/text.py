@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,3 +33,13 @@ def date_ok(text: Column) -> Column:
 def endpoint_family(endpoint: Column) -> Column:
     """The endpoint's first path segment: text between the first and second '/'."""
     return F.split_part(endpoint, F.lit("/"), F.lit(2))
+
+
+def normal_name(name: Column | str) -> Column:
+    """A name without differences of Unicode composition, letter case or white space."""
+
+    @F.pandas_udf("string")
+    def normal(names: pd.Series) -> pd.Series:
+        return names.map(lambda n: " ".join(unicodedata.normalize("NFC", n).split()).casefold(), na_action="ignore")
+
+    return normal(name)

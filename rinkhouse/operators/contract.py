@@ -19,19 +19,6 @@ from rinkhouse.functions.text import strict_date
 from rinkhouse.functions.time import date_literal, ts_literal
 from rinkhouse.tables import TableSpec
 
-# Dimensions at or below this many rows are broadcast to the joins that check
-# references against them; larger ones are shuffle-joined.
-BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after its row count has been checked against ``limit``.
-
-    The count reads at most ``limit + 1`` rows.
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
 
 def latest_per_key(
     records: DataFrame, key: Sequence[str], order: str = "payload_id", columns: Sequence[str] | None = None
@@ -126,11 +113,9 @@ def missing_references(
 def reference_ok(df: DataFrame, column: str, parent_keys: DataFrame, flag: str) -> DataFrame:
     """Add boolean ``flag``: true when ``column`` is null or found among ``parent_keys``.
 
-    ``parent_keys`` holds the parent key in its first column.  The distinct
-    keys are broadcast when their count is within ``BROADCAST_ROWS``, and
-    shuffle-joined otherwise.
+    ``parent_keys`` holds the parent key in its first column.
     """
     keys = parent_keys.select(F.col(parent_keys.columns[0]).alias("_pk")).dropna().distinct()
-    keys = broadcast_if_small(keys.withColumn("_hit", F.lit(True)))
+    keys = keys.withColumn("_hit", F.lit(True))
     joined = df.join(keys, df[column] == keys["_pk"], "left")
     return joined.withColumn(flag, F.col(column).isNull() | F.col("_hit").isNotNull()).drop("_pk", "_hit")

@@ -1,138 +1,73 @@
 """Serial ids that follow a total order, as a database sequence would.
 
 A global ``row_number()`` runs in one task, and ``monotonically_increasing_id``
-depends on partitioning.  Instead the sort key range is cut into buckets at
-boundaries taken from a bounded sample of the keys; each row's bucket is a
-pure function of its key, so every recomputation agrees.  Rows are counted
-per bucket, the counts are prefix-summed into offsets (one number per
-bucket), and ids are ``offset + row_number()`` within the bucket.  Buckets
-split even a heavily repeated leading value, because the boundaries are
-whole key tuples.
+depends on partitioning.  Instead rows are dealt into ranges of the order and
+stored sorted, so each range has a fixed place.  Rows are counted per range, the
+counts are summed up to the start of each range, and ids are that sum plus the
+row's number within its range.  Ranges cut whole key tuples, so even a heavily
+repeated leading value spreads over many tasks.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from rinkhouse.functions.time import date_literal, ts_literal
+from rinkhouse.session import materialize
 
-ROWS_PER_BUCKET = 4_000_000
-SAMPLES_PER_BUCKET = 50
 
+def in_ranges(df: DataFrame, order_by: Sequence[str | Column], ranges: int | None = None) -> DataFrame:
+    """Store ``df`` in order, adding ``_place`` (rises with the order) and ``_range`` (the part a row lies in).
 
-def _cols(order_by: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in order_by]
-
-
-def _bucket_expr(key: Column, bounds: list[Column]) -> Column:
-    """Index of the first boundary above ``key``, by a balanced tree of comparisons."""
-
-    def tree(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < bounds[mid], tree(lo, mid)).otherwise(tree(mid + 1, hi))
-
-    return tree(0, len(bounds))
-
-
-def range_buckets(
-    df: DataFrame, keys: Sequence[Column], n_buckets: int, total: int, seed: int = 17
-) -> tuple[Column, list[Column]]:
-    """A bucket number that rises with the key tuple, cutting ``df`` into ranges of similar size.
-
-    The boundaries are key tuples from a bounded sample, so even a heavily
-    repeated leading value is split across several buckets.  Every bucket
-    holds at least one row.  Returns the bucket expression and the boundaries.
+    Without ``ranges``, Spark sizes the parts by their bytes.
     """
-    if n_buckets <= 1 or total == 0:
-        return F.lit(0), []
-    key_struct = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)])
-    fraction = min(1.0, n_buckets * SAMPLES_PER_BUCKET / total)
-    sample = df.select(key_struct.alias("k")).sample(fraction=fraction, seed=seed).orderBy("k").collect()
-    step = len(sample) / n_buckets
-    picks = sorted({int(step * i) for i in range(1, n_buckets)} - {0})
-    key_type = df.select(key_struct.alias("k")).schema["k"].dataType
-    bounds = [_literal_struct(sample[i]["k"], key_type) for i in picks if i < len(sample)]
-    if not bounds:
-        return F.lit(0), []
-    return _bucket_expr(key_struct, bounds), bounds
+    dealt = df.repartitionByRange(*([ranges] if ranges else []), *order_by).sortWithinPartitions(*order_by)
+    placed = materialize(dealt.withColumn("_place", F.monotonically_increasing_id()))
+    # The upper bits of a place are the number of its partition.
+    return placed.withColumn("_range", F.shiftright("_place", 33))
 
 
 def assign_ids(
-    df: DataFrame,
-    order_by: Sequence[str | Column],
-    id_col: str = "id",
-    start: int = 1,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    df: DataFrame, order_by: Sequence[str | Column], id_col: str = "id", start: int = 1, ranges: int | None = None
 ) -> DataFrame:
     """Add ``id_col`` = start, start+1, ... following ``order_by``, which must be total.
 
-    The result does not depend on how ``df`` is partitioned or ordered.  The
-    input should be cheap to rescan (a stored table or a staged checkpoint),
-    since counting and sampling each read its key columns.
+    The result does not depend on how ``df`` is partitioned or ordered.
     """
-    return assign_serials(df, order_by, [(id_col, start, None)], rows_per_bucket)
+    return assign_serials(df, order_by, [(id_col, start, None)], ranges)
 
 
 def assign_serials(
     df: DataFrame,
     order_by: Sequence[str | Column],
     serials: Sequence[tuple[str, int, Column | None]],
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    seed: int = 17,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Several serial columns over one total order, in a single sorted pass.
 
     Each entry is ``(column, start, counted)``: rows where ``counted`` holds
     (all rows when it is None) get consecutive ids from ``start`` in order;
-    the others get null.
+    the others get null.  All of ``df`` is sorted and stored, so leave wide
+    columns out and join them back by key.
     """
-    keys = _cols(order_by)
-    flags = [F.lit(True) if pred is None else F.coalesce(pred, F.lit(False)) for _, _, pred in serials]
-    total = df.count()
-    n_buckets = max(1, math.ceil(total / rows_per_bucket))
-    bucket, bounds = range_buckets(df, keys, n_buckets, total, seed)
-    staged = df.withColumn("_bucket", bucket)
-    for i, flag in enumerate(flags):
-        staged = staged.withColumn(f"_f{i}", flag.cast("int"))
-    if bounds:
-        sums = [F.sum(f"_f{i}").alias(f"n{i}") for i in range(len(flags))]
-        counts = {r["_bucket"]: r for r in staged.groupBy("_bucket").agg(*sums).collect()}
-    else:
-        counts = {}
-    w = Window.partitionBy("_bucket").orderBy(*keys)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = staged
-    for i, (name, first, _) in enumerate(serials):
-        offsets, acc = [], first - 1
-        for b in range(len(bounds) + 1):
-            offsets.append(acc)
-            row = counts.get(b)
-            acc += (row[f"n{i}"] or 0) if row is not None else 0
-        offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_bucket") + 1)
-        ordinal = F.row_number().over(w) if serials[i][2] is None else F.sum(f"_f{i}").over(running)
-        out = out.withColumn(name, F.when(F.col(f"_f{i}") == 1, (offset + ordinal).cast("long")))
-    return out.drop("_bucket", *[f"_f{i}" for i in range(len(flags))])
-
-
-def _literal_struct(row, dtype) -> Column:
-    fields = []
-    for i, f in enumerate(dtype.fields):
-        value = row[i]
-        if isinstance(f.dataType, T.TimestampNTZType):
-            lit = ts_literal(value)
-        elif isinstance(f.dataType, T.DateType):
-            lit = date_literal(value)
-        else:
-            lit = F.lit(value).cast(f.dataType)
-        fields.append(lit.alias(f.name))
-    return F.struct(*fields)
+    flags = {
+        f"_f{i}": F.lit(1) if counted is None else F.coalesce(counted, F.lit(False)).cast("int")
+        for i, (_, _, counted) in enumerate(serials)
+    }
+    placed = in_ranges(df.withColumns(flags), order_by, ranges)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy("_range").agg(*[F.sum(f).alias(f) for f in flags])
+    before = counts.select("_range", *[F.coalesce(F.sum(f).over(earlier), F.lit(0)).alias(f"_before{f}") for f in flags])
+    running = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row per range: the broadcast side is bounded by the number of shuffle partitions.
+    joined = placed.join(F.broadcast(before), "_range")
+    ids = [
+        F.when(F.col(f) == 1, F.col(f"_before{f}") + F.sum(f).over(running) + (start - 1)).cast("long").alias(name)
+        for f, (name, start, _) in zip(flags, serials, strict=True)
+    ]
+    return joined.select(*df.columns, *ids)
 
 
 def next_start(existing: DataFrame | None, col: str) -> int:

@@ -2,21 +2,19 @@
 
 A window partitioned by the group sends every row of a group to one task,
 so a group holding a large share of the table becomes one long task.
-Instead rows are cut into ranges of (group, order) at sampled boundaries;
-within a range ``lag`` finds the predecessor, and the first row of each
-range takes the last row of the range before it (one row per range, a
-table whose size is the number of ranges).
+Instead rows are stored in ranges of (group, order); within a range ``lag``
+finds the predecessor, and the first row of each range takes the last row of
+the range before it (one row per range).
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkhouse.operators.ids import ROWS_PER_BUCKET, range_buckets
+from rinkhouse.operators.ids import in_ranges
 
 
 def with_previous(
@@ -25,33 +23,20 @@ def with_previous(
     order: str,
     carry: Sequence[str],
     prefix: str = "previous_",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add ``<prefix><order>`` and ``<prefix><c>`` for ``c`` in ``carry``: the row before, by ``order``, in ``group``.
 
     ``order`` must be unique within a group.  The first row of a group gets nulls.
     """
     cols = [order, *carry]
-    total = df.count()
-    n_buckets = max(1, math.ceil(total / rows_per_bucket))
-    bucket, bounds = range_buckets(df, [F.col(group), F.col(order)], n_buckets, total)
-    if not bounds:
-        w = Window.partitionBy(group).orderBy(order)
-        out = df
-        for c in cols:
-            out = out.withColumn(prefix + c, F.lag(c).over(w))
-        return out
-    staged = df.withColumn("_bucket", bucket)
-    w = Window.partitionBy("_bucket").orderBy(group, order)
-    lagged = staged.withColumn("_prev", F.lag(F.struct(F.col(group).alias("g"), *[F.col(c) for c in cols])).over(w))
-    lasts = staged.groupBy("_bucket").agg(
-        F.max(F.struct(F.col(group).alias("g"), *[F.col(c) for c in cols])).alias("_last")
-    ).select((F.col("_bucket") + 1).alias("_bucket"), "_last")
-    # One row per bucket: the broadcast side is bounded by the bucket count.
-    joined = lagged.join(F.broadcast(lasts), "_bucket", "left")
-    before = F.coalesce(F.col("_prev"), F.col("_last"))
+    placed = in_ranges(df, [group, order], ranges)
+    row = F.struct(F.col(group).alias("g"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(cols)])
+    lasts = placed.groupBy("_range").agg(F.max_by(row, "_place").alias("_last"))
+    lasts = lasts.select(F.lead("_range").over(Window.orderBy("_range")).alias("_range"), "_last")
+    lagged = placed.withColumn("_previous", F.lag(row).over(Window.partitionBy("_range").orderBy("_place")))
+    # One row per range: the broadcast side is bounded by the number of shuffle partitions.
+    joined = lagged.join(F.broadcast(lasts), "_range", "left")
+    before = F.coalesce("_previous", "_last")
     same_group = before["g"].eqNullSafe(F.col(group))
-    out = joined
-    for c in cols:
-        out = out.withColumn(prefix + c, F.when(same_group, before[c]))
-    return out.drop("_bucket", "_prev", "_last")
+    return joined.select(*df.columns, *[F.when(same_group, before[f"c{i}"]).alias(prefix + c) for i, c in enumerate(cols)])

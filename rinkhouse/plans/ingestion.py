@@ -122,9 +122,12 @@ def stage_responses(responses: DataFrame, now: datetime, path: str) -> DataFrame
 
 
 def identify(staged: DataFrame, run_start: int, payload_start: int) -> DataFrame:
-    """Run ids for every response and payload ids for the landed ones, in one order."""
+    """Run ids for every response and payload ids for the landed ones, in one order.
+
+    The documents stay behind; they are joined to their ids when they land.
+    """
     return assign_serials(
-        staged,
+        staged.drop("doc"),
         ORDER,
         [("run_id", run_start, None), ("payload_id", payload_start, F.col("well_formed"))],
     )
@@ -185,7 +188,8 @@ def daily_ingestion(
     )
     append_batch(L.open_events(opened, now), warehouse.run_events, batch_id, partition_by=["event"])
 
-    landed = identified.filter("well_formed").select(
+    ids = report.filter("landed").select("request_id", "attempt", "run_id", "payload_id")
+    landed = staged.filter("well_formed").join(ids, ["request_id", "attempt"]).select(
         F.col("payload_id").alias("id"),
         "run_id",
         "endpoint",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rinkhouse.functions.text import strict_date
+from rinkhouse.functions.text import normal_name, strict_date
 from rinkhouse.operators import ledger as L
 from rinkhouse.operators.contract import check_not_null, duplicate_keys, null_violations
 from rinkhouse.session import new_location
@@ -149,18 +149,17 @@ def game_status_regressions_job(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def team_name_variants(team_records: DataFrame) -> DataFrame:
-    """Teams whose records spell the name several ways, and whether only case or spacing differs."""
-    named = team_records.filter(F.col("name").isNotNull())
-    norm = F.lower(F.regexp_replace(F.trim(F.col("name")), r"\s+", " "))
-    agg = named.groupBy("team_id").agg(
-        F.array_sort(F.collect_set("name")).alias("names"),
-        F.count_distinct("name").alias("variants"),
-        F.count_distinct(norm).alias("normalized"),
-        F.count("*").alias("records"),
-    )
-    return agg.filter(F.col("variants") > 1).select(
-        "team_id", "variants", "names", "records", (F.col("normalized") == 1).alias("case_or_space_only")
+    """Teams whose records spell the name several ways: raw spellings, normal forms, and the latest name.
+
+    Where ``normal_names`` is 1, the spellings differ only in case, white space or composition.
+    """
+    spellings = team_records.filter(F.col("name").isNotNull()).groupBy("team_id", "name").agg(F.max("payload_id").alias("at"))
+    counted = spellings.withColumn("normal", normal_name("name")).groupBy("team_id").agg(
+        F.count("*").cast("int").alias("raw_names"),
+        F.count_distinct("normal").cast("int").alias("normal_names"),
+        F.min_by("name", F.struct(-F.col("at"), "name")).alias("latest_name"),
     )
+    return counted.filter("raw_names > 1")
 
 
 def team_name_variants_job(spark: SparkSession, source_dir: str) -> DataFrame:

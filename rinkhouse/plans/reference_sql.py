@@ -573,8 +573,9 @@ FROM p WHERE rk < prior_rank
 """
 
 TEAM_NAME_VARIANTS = """
-SELECT team_id, count(DISTINCT name) AS variants, list_sort(list(DISTINCT name)) AS names, count(*) AS records,
-       count(DISTINCT lower(regexp_replace(trim(name), '\\s+', ' ', 'g'))) = 1 AS case_or_space_only
+SELECT team_id, CAST(count(DISTINCT name) AS INT) AS raw_names,
+       CAST(count(DISTINCT lower(trim(regexp_replace(nfc_normalize(name), '\\s+', ' ', 'g')))) AS INT) AS normal_names,
+       first(name ORDER BY payload_id DESC, name) AS latest_name
 FROM team_records WHERE name IS NOT NULL GROUP BY team_id HAVING count(DISTINCT name) > 1
 """
 

@@ -59,9 +59,12 @@ def parse_payloads_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return parsed.select(*RESPONSE_KEY, "well_formed", "payload")
 
 
-def _runs(responses: DataFrame, now: datetime, start: int) -> DataFrame:
-    """One run per distinct response, ids after ``start`` in (fetched_at or now, request_id, attempt) order."""
-    staged = distinct_responses(responses).withColumn("_now", ts_literal(now))
+def _runs(distinct: DataFrame, now: datetime, start: int) -> DataFrame:
+    """One run per response, ids after ``start`` in (fetched_at or now, request_id, attempt) order.
+
+    All columns are sorted and stored, so callers leave the bodies out.
+    """
+    staged = distinct.withColumn("_now", ts_literal(now))
     return assign_ids(staged, _run_order(), "run_id", start=start + 1).drop("_now")
 
 
@@ -73,7 +76,7 @@ def open_runs(
     start: int = 0,
 ) -> DataFrame:
     """Open one run per response, as the loader's insert does, before anything lands."""
-    runs = _runs(responses, now, start)
+    runs = _runs(distinct_responses(responses.drop("body")), now, start)
     return runs.select(
         *RESPONSE_KEY,
         "run_id",
@@ -100,11 +103,8 @@ def open_runs_job(spark: SparkSession, source_dir: str, now: datetime = AS_OF, s
 def fail_runs(responses: DataFrame, now: datetime = AS_OF, start: int = 0) -> DataFrame:
     """A failed run, with its cause, for every response rejected by a check."""
     configure(responses.sparkSession)
-    runs = _runs(responses, now, start)
-    # Computed once, without the decoded documents: a filter on the outcome
-    # would otherwise be pushed below the parse and repeat it.
-    checked = materialize(classify(runs).drop("doc", "body")).filter(F.col("failure").isNotNull())
-    return checked.select(
+    checked = classify(distinct_responses(responses)).drop("doc", "body")
+    return _runs(checked, now, start).filter(F.col("failure").isNotNull()).select(
         *RESPONSE_KEY,
         "run_id",
         "failure",

@@ -354,37 +354,47 @@ def refresh_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # Merging a new batch into a stored dimension -----------------------------------------
 
 
-def upsert_dimension(existing: DataFrame, candidates: DataFrame, key: list[str]) -> DataFrame:
-    """Stored rows with their key replaced by the batch's candidates, and new keys added.
-
-    Adds ``change``: ``inserted``, ``updated`` (some value differs),
-    ``unchanged`` (the batch repeated the stored row) or ``kept`` (not in the
-    batch).  One anti-join and one outer join on the key; no row is dropped.
-    """
+def upsert_dimension(existing: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
+    """Stored rows with their key replaced by the batch's candidates, and new keys added."""
     cols = existing.columns
-    old = existing.select(*key, F.struct(*[F.col(c) for c in cols]).alias("_old"))
-    new = candidates.select(*key, F.struct(*[F.col(c) for c in cols]).alias("_new"))
-    joined = old.join(new, key, "full_outer")
-    change = (
-        F.when(F.col("_old").isNull(), "inserted")
-        .when(F.col("_new").isNull(), "kept")
-        .when(F.col("_old").eqNullSafe(F.col("_new")), "unchanged")
-        .otherwise("updated")
-    )
-    row = F.coalesce(F.col("_new"), F.col("_old"))
-    return joined.select(*[row[c].alias(c) for c in cols], change.alias("change"))
+    old = existing.select(key, F.struct(*cols).alias("_old"))
+    new = candidates.select(key, F.struct(*cols).alias("_new"))
+    row = F.coalesce("_new", "_old")
+    return old.join(new, key, "full_outer").select(*[row[c].alias(c) for c in cols])
 
 
 def upsert_games(existing: DataFrame, records: DataFrame, teams: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge a batch of game records into a games dimension; the batch's latest record wins.
 
-    Returns (merged dimension with ``change``, refused batch records).
+    Returns (merged dimension, refused batch records); a refused record leaves the stored row as it is.
     """
     candidates, refused = build_games(records, teams)
-    return upsert_dimension(existing.select(*GAMES.names), candidates, ["game_id"]), refused
+    return upsert_dimension(existing, candidates, "game_id"), refused
 
 
 def upsert_players(existing: DataFrame, records: DataFrame, teams: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge a batch of player records into a players dimension: changed players update, new ones insert."""
     candidates, refused = build_players(records, teams)
-    return upsert_dimension(existing.select(*PLAYERS.names), candidates, ["player_id"]), refused
+    return upsert_dimension(existing, candidates, "player_id"), refused
+
+
+def _upsert_job(spark: SparkSession, source_dir: str, name: str, build, upsert, cutoff: int | None) -> DataFrame:
+    wb = WarehouseBuild(spark, source_dir)
+    records = wb.feed.table(f"{name[:-1]}_records")
+    if cutoff is None:
+        cutoff = records.agg(F.percentile_approx("payload_id", 0.5, 10000)).first()[0] or 0
+    stored, _ = build(records.filter(F.col("payload_id") <= cutoff), wb.teams())
+    return wb._store(name, *upsert(stored, records.filter(F.col("payload_id") > cutoff), wb.teams()))
+
+
+def upsert_games_job(spark: SparkSession, source_dir: str, cutoff: int | None = None) -> DataFrame:
+    """The games table after merging the records above ``cutoff`` into those up to it.
+
+    ``cutoff`` is a payload id, by default the median.  The merged table and the refused records are written.
+    """
+    return _upsert_job(spark, source_dir, "games", build_games, upsert_games, cutoff)
+
+
+def upsert_players_job(spark: SparkSession, source_dir: str, cutoff: int | None = None) -> DataFrame:
+    """The players table after merging the records above ``cutoff`` into those up to it, as for games."""
+    return _upsert_job(spark, source_dir, "players", build_players, upsert_players, cutoff)

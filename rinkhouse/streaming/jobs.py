@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rinkhouse.operators import ledger as L
-from rinkhouse.operators.contract import broadcast_if_small
 from rinkhouse.operators.payloads import standings_records, with_doc
 from rinkhouse.operators.responses import http_ok
 from rinkhouse.functions.json import with_strict_parse
@@ -137,9 +136,7 @@ def stream_standings_snapshot(
     records = standings_records(with_doc(raw))
     best = records.groupBy(*_SNAP_KEY).agg(F.max(F.struct("id", "position", *_COUNTS, "bad_value")).alias("b"))
     flat = best.select(*_SNAP_KEY, *[F.col(f"b.{c}").alias(c) for c in ["id", "position", *_COUNTS, "bad_value"]])
-    keys = broadcast_if_small(
-        team_keys(teams).select(F.col("team_id").alias("_tid")).distinct().withColumn("_known", F.lit(True))
-    )
+    keys = team_keys(teams).select(F.col("team_id").alias("_tid")).distinct().withColumn("_known", F.lit(True))
 
     def checked(batch: DataFrame) -> DataFrame:
         joined = batch.join(keys, batch["team_id"] == keys["_tid"], "left")
@@ -204,7 +201,7 @@ _BATCH_CLOCK = T.StructType([T.StructField("now", T.TimestampNTZType())])
 def _batch_clock(spark: SparkSession, root: str, batch_id: str) -> datetime:
     """The batch's processing time, recorded on its first attempt and reused on replay."""
     path = f"{root}/_clock/{batch_id}"
-    if exists(spark, path):
+    if exists(spark, f"{path}/_SUCCESS"):
         return spark.read.schema(_BATCH_CLOCK).parquet(path).collect()[0]["now"]
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     spark.createDataFrame([(now,)], _BATCH_CLOCK).write.mode("overwrite").parquet(path)

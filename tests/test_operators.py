@@ -20,19 +20,19 @@ def test_ids_do_not_depend_on_partitioning(spark):
     base = datetime(2024, 1, 1)
     rows = [(i, base + timedelta(minutes=(i * 7919) % 500)) for i in range(3000)]
     df = spark.createDataFrame(rows, "id long, ts timestamp_ntz")
-    one = assign_ids(df.coalesce(1), ["ts", "id"], "n", rows_per_bucket=400)
-    many = assign_ids(df.repartition(16), ["ts", "id"], "n", rows_per_bucket=400)
+    one = assign_ids(df.coalesce(1), ["ts", "id"], "n", ranges=8)
+    many = assign_ids(df.repartition(16), ["ts", "id"], "n", ranges=8)
     want = {r[0]: k + 1 for k, r in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
     assert {r.id: r.n for r in one.collect()} == want
     assert {r.id: r.n for r in many.collect()} == want
-    later = assign_ids(df, ["ts", "id"], "n", start=3001, rows_per_bucket=400)
+    later = assign_ids(df, ["ts", "id"], "n", start=3001, ranges=8)
     assert min(r.n for r in later.collect()) == 3001
 
 
 def test_serials_count_only_flagged_rows(spark):
     rows = [(i, i % 3 == 0) for i in range(1000)]
     df = spark.createDataFrame(rows, "k long, keep boolean")
-    out = assign_serials(df, ["k"], [("all", 1, None), ("kept", 10, F.col("keep"))], rows_per_bucket=150).collect()
+    out = assign_serials(df, ["k"], [("all", 1, None), ("kept", 10, F.col("keep"))], ranges=7).collect()
     got = {r.k: (r.all, r.kept) for r in out}
     kept = iter(range(10, 10 + 334))
     for k, keep in rows:
@@ -43,7 +43,7 @@ def test_previous_row_spans_buckets(spark):
     rnd = random.Random(3)
     rows = [("hot" if rnd.random() < 0.6 else f"e{rnd.randint(0, 20)}", i, rnd.randint(0, 3)) for i in range(2000)]
     df = spark.createDataFrame(rows, "g string, id long, v int")
-    got = {r.id: (r.previous_id, r.previous_v) for r in with_previous(df, "g", "id", ["v"], rows_per_bucket=100).collect()}
+    got = {r.id: (r.previous_id, r.previous_v) for r in with_previous(df, "g", "id", ["v"], ranges=20).collect()}
     last = {}
     for g, i, v in sorted(rows, key=lambda r: (r[0], r[1])):
         p = last.get(g)
