@@ -125,3 +125,9 @@ def test_ledger_stream_resumes_after_stop(spark, split_feed, tmp_path):
         shutil.copy(os.path.join(src, f), inbox / f)
     got = S.stream_run_ledger(spark, str(tmp_path / "inbox"), paths)
     assert same(got, RU.run_ledger_state_job(spark, split_feed))
+
+
+def test_batch_clock_after_a_stop_while_it_was_written(spark, tmp_path):
+    (tmp_path / "_clock" / "7").mkdir(parents=True)
+    first = S._batch_clock(spark, str(tmp_path), "7")
+    assert S._batch_clock(spark, str(tmp_path), "7") == first
