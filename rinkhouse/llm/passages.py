@@ -30,6 +30,27 @@ def group_bounds(sorted_values: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.flatnonzero(sorted_values[1:] != sorted_values[:-1]) + 1, [len(sorted_values)]))
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, sorted by hash, cut so that equal hashes stand in one batch."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+        batch = table.to_batches()[0] if len(table) else batch
+        hashes = batch["hash"].to_numpy()
+        last = int(np.searchsorted(hashes, hashes[-1])) if len(hashes) else 0
+        held = batch.slice(last)
+        if last:
+            yield batch.slice(0, last)
+    if held is not None and len(held):
+        yield held
+
+
+def dealt_by_hash(found: DataFrame) -> DataFrame:
+    """Open rows of a hash together and in order; settled rows go anywhere."""
+    meeting = F.when(F.col("settled"), F.xxhash64("owner", "place")).otherwise(F.col("hash"))
+    return found.repartition(meeting).sortWithinPartitions("hash", "owner")
+
+
 def by_hash(found: DataFrame, judge: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """(owner, place) of settled rows and of those that ``judge`` picks among all rows of a hash.
 
@@ -37,19 +58,6 @@ def by_hash(found: DataFrame, judge: Callable[[np.ndarray, np.ndarray, np.ndarra
     within each, and the group of each row.
     """
 
-    def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-            batch = table.to_batches()[0] if len(table) else batch
-            hashes = batch["hash"].to_numpy()
-            last = int(np.searchsorted(hashes, hashes[-1])) if len(hashes) else 0
-            held = batch.slice(last)
-            if last:
-                yield batch.slice(0, last)
-        if held is not None and len(held):
-            yield held
-
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches):
             settled = batch["settled"].to_numpy(zero_copy_only=False)
@@ -61,9 +69,7 @@ def by_hash(found: DataFrame, judge: Callable[[np.ndarray, np.ndarray, np.ndarra
                 keep[open_rows] = judge(bounds, batch["owner"].to_numpy()[open_rows], group)
             yield batch.select(["owner", "place"]).filter(pa.array(keep))
 
-    meeting = F.when(F.col("settled"), F.xxhash64("owner", "place")).otherwise(F.col("hash"))
-    dealt = found.repartition(meeting).sortWithinPartitions("hash", "owner")
-    return dealt.mapInArrow(pick, "owner long, place long")
+    return dealt_by_hash(found).mapInArrow(pick, "owner long, place long")
 
 
 def in_several(bounds: np.ndarray, owner: np.ndarray, group: np.ndarray) -> np.ndarray:

@@ -1,19 +1,16 @@
-"""Passages of 50 words or more that several documents hold, by a sparse suffix array.
-
-Suffixes are kept only at minimisers: of each run of 31 short word windows, the one
-with the smallest hash.  Equal passages choose equal minimisers, so any passage of
-50 words keeps one.  Suffixes whose first words stand in one text only are dropped;
-the others are sorted by the words that follow, and each is compared with the rows
-before it: words that agree to the right and to the left make the passage.  A second
-sort, by the words that precede, finds partners that agree longest to the left.
-
-The sort is split by ranges of whole rows, so even a third of all suffixes being
-equal spreads over many tasks; the few rows at the edges of ranges are compared once
-more by themselves.  Documents with equal words repeat each other whole.  Null and
-empty texts hold no passage.
-
-Only neighbours in the two sorts are compared.  Where two documents share a few words
-more, on both sides, than the many that hold the same passage, those few may go unreported.
+"""Passages of 50 words or more that several documents hold, by the suffixes around shared minimisers.
+
+Of each run of 31 short word windows, the one with the smallest hash is a minimiser.
+Equal passages choose equal minimisers, so only suffixes that start up to 30 words
+before a minimiser of several texts can begin a shared passage.  Those suffixes are
+grouped by their first 50 words: where a group has several documents, each of them
+shares these words.  Every document of a group counts, however often one document
+repeats the passage, and overlapping passages are joined.
+
+Documents of one batch that share a suffix are settled there, and one of them meets
+the other batches, so a passage in a third of all documents does not burden one task.
+Documents with equal words repeat each other whole.  Null and empty texts hold no
+passage.  The first words are compared by a 64-bit hash.
 """
 
 from __future__ import annotations
@@ -22,24 +19,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkhouse.llm.passages import shared_anchors, text_keys, texts_with_places
+from rinkhouse.llm.passages import dealt_by_hash, group_bounds, in_several, shared_anchors, text_keys, texts_with_places, whole_groups
 from rinkhouse.llm.words import Words, find_words, slices, small_batches
 from rinkhouse.session import new_location
 
-#: Words of the hashed start of a suffix, and starts of which the smallest is kept; they add up to one more than a passage.
+#: Words of a short window, and windows of which the smallest is chosen; they add up to one more than a passage.
 START, CHOICE = 20, 31
 PASSAGE = START + CHOICE - 1
-#: Rows before each suffix in sorted order that it is compared with.
-NEIGHBOURS = 4
 
-_SUFFIX = "after binary, before binary, id long, places array<long>"
-_MATCH = "id long, places array<long>, left long, right long, other long, after binary, before binary"
-
-
-_SUFFIX_NAMES, _MATCH_NAMES = ([f.split()[0] for f in schema.split(", ")] for schema in (_SUFFIX, _MATCH))
+_SUFFIX = "hash long, owner long, place long, settled boolean, end long, other long"
+_SPAN = "id long, start long, end long, other long"
 
 
 def _running(values: np.ndarray, pick: np.ufunc, n: int, fill: int) -> np.ndarray:
@@ -64,85 +57,86 @@ def minimisers(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return at, hashes[at]
 
 
+def _partners(owner: np.ndarray, bounds: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """The smallest other owner in each row's group; owners ascend within groups, and a lone owner gets no valid one."""
+    least = owner[bounds[:-1]][group]
+    second = np.minimum.reduceat(np.where(owner > least, owner, np.iinfo(np.int64).max), bounds[:-1])
+    return np.where(owner > least, least, second[group])
+
+
+def _joined(owner: np.ndarray, start: np.ndarray, end: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Overlapping or touching spans of an owner as one; of their other documents the smallest."""
+    order = np.lexsort((start, owner))
+    owner, start, end, other = owner[order], start[order], end[order], other[order]
+    apart = np.repeat(np.arange(len(b := group_bounds(owner)) - 1), np.diff(b)) * (end.max() + 1)
+    new = np.ones(len(owner), bool)
+    new[1:] = (start + apart)[1:] > np.maximum.accumulate(end + apart)[:-1]
+    at = np.flatnonzero(new)
+    return owner[at], start[at], np.maximum.reduceat(end, at), np.minimum.reduceat(other, at)
+
+
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words after and before each shared minimiser, four bytes for each; zeros stand past the text's ends.
+    """Suffixes near shared minimisers; those that another document of the batch shares are settled and joined to passages."""
+    names = [f.split()[0] for f in _SUFFIX.split(", ")]
+
+    def rows(hashes: np.ndarray, owner: np.ndarray, start: np.ndarray, settled: bool, end: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
+        columns = [hashes.view(np.int64), owner, start, np.full(len(owner), settled), end, other]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
-    Places of a text with equal words around them share a row.
-    """
     for batch in batches:
-        ids = batch["id"].to_numpy()
+        parts, ids = [], batch["id"].to_numpy()
         for a, b, data, offsets in slices(batch["text"]):
             words = find_words(data, offsets)
-            signs = np.append((words.hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1), np.uint32(0))
-            places = [np.sort(batch["places"][i].values.to_numpy()) for i in range(a, b)]
-            row = np.repeat(np.arange(b - a), [len(p) for p in places])
-            if not len(row):
-                continue
-            place = np.concatenate(places)
-            at = words.first[row] + place
-            after, before = at[:, None] + np.arange(PASSAGE), at[:, None] - np.arange(1, CHOICE)
-            after = signs[np.where(after < words.first[row + 1][:, None], after, -1)]
-            before = signs[np.where(before >= words.first[row][:, None], before, -1)]
-            around = np.concatenate((row[:, None], after, before), 1).astype(">u4")
-            around = around.view(f"V{4 * around.shape[1]}").ravel()
-            order = np.argsort(around, kind="stable")
-            new = np.flatnonzero(np.concatenate(([True], around[order][1:] != around[order][:-1])))
-            one = order[new]
-            columns = [pa.array([x.tobytes() for x in part[one].astype(">u4")], pa.binary()) for part in (after, before)]
-            same = pa.ListArray.from_arrays(pa.array(np.append(new, len(order)), pa.int32()), pa.array(place[order]))
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(ids[a + row[one]]), same], _SUFFIX_NAMES)
-
-
-def _equal_words(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Number of leading words that agree, up to the end of a text."""
-    return np.cumprod((a == b) & (a != 0), axis=1).sum(1)
-
-
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Passages that sorted suffixes share with the rows before them, and the rows at both ends of the task."""
-    held, first = None, True
-
-    def edges(rows: pa.Table) -> pa.RecordBatch:
-        nothing = pa.nulls(len(rows), pa.int64())
-        columns = [rows["id"], rows["places"], nothing, nothing, nothing, rows["after"], rows["before"]]
-        return pa.table(columns, _MATCH_NAMES).combine_chunks().to_batches()[0]
-
-    for batch in batches:
-        if not len(batch):
+            places = batch["places"].slice(a, b - a)
+            first = np.repeat(words.first[:-1], pc.list_value_length(places).to_numpy(zero_copy_only=False))
+            at = first + places.flatten().to_numpy()
+            size = len(words.hashes) + 1
+            near = np.cumsum(np.bincount(np.maximum(at - CHOICE + 1, first), minlength=size) - np.bincount(at + 1, minlength=size))
+            start = words.window_starts(PASSAGE)
+            start = start[near[start] > 0]
+            row = np.searchsorted(words.first, start, "right") - 1
+            parts.append((words.window_hashes(start, PASSAGE), ids[a + row], start - words.first[row]))
+        if not parts:
             continue
-        table = pa.Table.from_batches([batch])
-        if first:
-            yield edges(table.slice(0, NEIGHBOURS))
-            first = False
-        known = 0 if held is None else len(held)
-        table = table if held is None else pa.concat_tables([held, table])
-        after, before = (np.frombuffer(b"".join(table[n].to_pylist()), np.uint32).reshape(len(table), -1) for n in _SUFFIX_NAMES[:2])
-        ids, places = table["id"].to_numpy(), table["places"].combine_chunks()
-        for back in range(1, NEIGHBOURS + 1):
-            here = np.arange(max(known, back), len(table))
-            there = here - back
-            right, left = _equal_words(after[here], after[there]), _equal_words(before[here], before[there])
-            long = (right + left >= PASSAGE) & (ids[here] != ids[there])
-            here, there, right, left = here[long], there[long], right[long], left[long]
-            empty = pa.nulls(len(here), pa.binary())
-            for x, y in ((here, there), (there, here)):
-                columns = [pa.array(ids[x]), places.take(pa.array(x)), pa.array(left), pa.array(right), pa.array(ids[y]), empty, empty]
-                yield pa.RecordBatch.from_arrays(columns, _MATCH_NAMES)
-        held = table.slice(max(0, len(table) - NEIGHBOURS))
-    if held is not None:
-        yield edges(held)
-
-
-def _merged(spans):
-    """Overlapping or touching spans as one; of their other documents the smallest."""
-
-    def add(seen, span):
-        last = F.element_at(seen, -1)
-        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"), F.least(last["other"], span["other"]).alias("other"))
-        apart = (F.size(seen) == 0) | (span["start"] > F.get(seen, F.size(seen) - 1)["end"])
-        return F.when(apart, F.concat(seen, F.array(span))).otherwise(F.concat(F.slice(seen, 1, F.greatest(F.size(seen) - 1, F.lit(0))), F.array(joined)))
-
-    return F.aggregate(F.array_sort(spans), F.array().cast("array<struct<start:long,end:long,other:long>>"), add)
+        hashes, owner, place = map(np.concatenate, zip(*parts, strict=True))
+        if not len(hashes):
+            continue
+        order = np.lexsort((place, owner, hashes))
+        hashes, owner, place = hashes[order], owner[order], place[order]
+        bounds = group_bounds(hashes)
+        group = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        shared = in_several(bounds, owner, group)
+        if shared.any():
+            known = _joined(*(x[shared] for x in (owner, place, place + PASSAGE, _partners(owner, bounds, group))))
+            yield rows(np.arange(len(known[0])), *known[:2], True, *known[2:])
+        meets = ~shared
+        meets[bounds[:-1]] = True
+        yield rows(hashes[meets], owner[meets], place[meets], False, place[meets] + PASSAGE, owner[meets])
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Settled passages, and the first words of suffixes that several documents share."""
+    for batch in whole_groups(batches):
+        keep = batch["settled"].to_numpy(zero_copy_only=False).copy()
+        owner, other = batch["owner"].to_numpy(), batch["other"].to_numpy().copy()
+        open_rows = np.flatnonzero(~keep)
+        if len(open_rows):
+            bounds = group_bounds(batch["hash"].to_numpy()[open_rows])
+            group = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+            keep[open_rows] = in_several(bounds, owner[open_rows], group)
+            other[open_rows] = _partners(owner[open_rows], bounds, group)
+        columns = [batch["owner"], batch["place"], batch["end"], pa.array(other)]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "start", "end", "other"]).filter(pa.array(keep))
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The joined spans of each document."""
+    for batch in batches:
+        if len(batch):
+            owner = np.repeat(batch["id"].to_numpy(), pc.list_value_length(batch["spans"]).to_numpy(zero_copy_only=False))
+            spans = batch["spans"].flatten()
+            found = _joined(owner, *(spans.field(n).to_numpy() for n in ("start", "end", "other")))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["id", "start", "end", "other"])
 
 
 def repeated_passages(docs: DataFrame, folder: str) -> DataFrame:
@@ -153,10 +147,6 @@ def repeated_passages(docs: DataFrame, folder: str) -> DataFrame:
     spark = docs.sparkSession
     small_batches(spark)
 
-    def stored(name: str, frame: DataFrame) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
-
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(w := find_words(d, o), text_keys(w)) for _, _, d, o in slices(batch["text"])]
@@ -165,23 +155,11 @@ def repeated_passages(docs: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["id", "key", "n_words"])
 
     docs = docs.select(F.col("id").cast("long").alias("id"), "text")
-    summary = stored("summary", docs.mapInArrow(keys, "id long, key long, n_words long"))
+    docs.mapInArrow(keys, "id long, key long, n_words long").write.parquet(f"{folder}/summary")
+    summary = spark.read.schema("id long, key long, n_words long").parquet(f"{folder}/summary")
     texts = texts_with_places(docs, shared_anchors(docs, minimisers), summary)
-    suffixes = stored("suffixes", texts.mapInArrow(_suffixes, _SUFFIX))
-
-    def neighbours(*order: str) -> DataFrame:
-        """Passages shared by rows that are close in this order."""
-        dealt = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-        found = stored(f"by_{order[0]}", dealt.mapInArrow(_compare, _MATCH))
-        edges = found.filter("other is null").select(*order, "places").repartition(1).sortWithinPartitions(*order)
-        return found.union(edges.mapInArrow(_compare, _MATCH)).filter("other is not null")
-
-    matches = neighbours("after", "before", "id").union(neighbours("before", "after", "id"))
-    spans = matches.select("id", "left", "right", "other", F.explode("places").alias("place")).select(
-        "id", (F.col("place") - F.col("left")).alias("start"), (F.col("place") + F.col("right")).alias("end"), "other"
-    )
-    merged = spans.groupBy("id").agg(F.collect_set(F.struct("start", "end", "other")).alias("spans"))
-    parts = merged.select("id", F.inline(_merged(F.col("spans"))))
+    spans = dealt_by_hash(texts.mapInArrow(_suffixes, _SUFFIX)).mapInArrow(_shared, _SPAN)
+    parts = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end", "other")).alias("spans")).mapInArrow(_passages, _SPAN)
 
     copies = summary.filter(F.col("n_words") >= PASSAGE).groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
     other = F.when(F.col("id") == F.col("first"), F.col("last")).otherwise(F.col("first"))

@@ -42,6 +42,21 @@ def test_covers_the_words_of_all_shared_windows(spark, tmp_path, vocabulary):
     assert all(r.other_doc_id != r.doc_id and r.end_word - r.start_word >= 50 for r in got)
 
 
+def test_a_document_that_repeats_a_passage_hides_no_partner(spark, tmp_path):
+    rng = random.Random(5)
+
+    def words(n):
+        return [f"w{rng.randrange(10**7)}" for _ in range(n)]
+
+    passage = words(60)
+    often = " ".join(w for _ in range(100) for w in words(40) + passage)
+    texts = {1: often, 2: " ".join(words(40) + passage + words(40)), 3: " ".join(words(500))}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = repeated_passage_report(spark, str(tmp_path)).collect()
+    assert {(r.doc_id, k) for r in got for k in range(r.start_word, r.end_word)} == expected(texts)
+    assert {(r.doc_id, r.other_doc_id) for r in got} == {(1, 2), (2, 1)}
+
+
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert repeated_passage_report(spark, str(tmp_path)).count() == 0
