@@ -57,6 +57,20 @@ def test_checksums_and_context_decide_the_added_kinds(spark):
     assert {t: [x.kind for x in s] for t, s in found.collect()} == texts
 
 
+def test_an_iban_ends_where_its_country_says(spark):
+    # Published sample numbers in sentences made up for the test.
+    texts = {
+        "ES9121000418450200051332 BIC CAIXESBB": "[IBAN] BIC CAIXESBB",
+        "AT611904300234573201 EUR 50": "[IBAN] EUR 50",
+        "AT61 1904 3002 3457 3201 BANK 7": "[IBAN] BANK 7",
+        "ES9121000418450200051332 GB82 WEST 1234 5698 7654 32 NOW": "[IBAN] [IBAN] NOW",
+        "DE89370400440532013000 NO9386011117947": "[IBAN] [IBAN]",
+        "ES9121000418450200051333 BIC": "ES9121000418450200051333 BIC",
+    }
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", personal_spans(F.col("text")).alias("s"))
+    assert dict(found.select("text", redacted(F.col("text"), F.col("s"))).collect()) == texts
+
+
 def test_redaction_replaces_spans_and_nothing_else(spark):
     texts = {"é a@b.c, 1.2.3.4!": "é [EMAIL], [IP]!", "a@1.2.3.4": "[EMAIL]", "clean": "clean", "": "", None: None}
     found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", personal_spans(F.col("text")).alias("s"))
