@@ -22,10 +22,11 @@ from rinkhouse.session import new_location
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language; where ``lang`` is missing, fill in the one found."""
+    """Drop texts without a letter; where ``lang`` is missing, fill in the language found, if there are labels to learn from."""
     detect = language_detector(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
-    found = docs.select(F.struct("*").alias("doc"), detect(F.col("text"))["lang"].alias("found")).filter(F.col("found") != UNKNOWN)
-    return found.select(F.col("doc").withField("lang", F.coalesce("doc.lang", "found")).alias("doc")).select("doc.*")
+    found = docs.filter(F.col("text").rlike(r"\p{L}")).select(F.struct("*").alias("doc"), detect(F.col("text"))["lang"].alias("found"))
+    lang = F.coalesce("doc.lang", F.nullif("found", F.lit(UNKNOWN)))
+    return found.select(F.col("doc").withField("lang", lang).alias("doc")).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

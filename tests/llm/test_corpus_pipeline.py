@@ -29,3 +29,10 @@ def test_every_decision_takes_effect(spark, tmp_path):
     spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/none/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/none/benchmark.parquet")
     assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_documents_stay_when_no_language_is_labelled(spark, tmp_path):
+    rows = [(1, "the first text", None), (2, "another one", None), (3, "12 --", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = corpus_pipeline.identify_language(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(tuple, got)) == rows[:2]
