@@ -29,12 +29,35 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return found.select(F.col("doc").withField("lang", lang).alias("doc")).select("doc.*")
 
 
+def distinct_documents(docs: DataFrame, place: str) -> DataFrame:
+    """One row (key, doc) for each ``doc_id`` and text; tables of repeated ids go to ``place``.
+
+    The key is the ``doc_id``.  Where it is null, or stands for different texts, a hash
+    above the usual ids replaces it, so that no text is taken for another.
+    """
+
+    def stored(name: str, frame: DataFrame) -> DataFrame:
+        frame.write.parquet(f"{place}/{name}")
+        return docs.sparkSession.read.schema(frame.schema).parquet(f"{place}/{name}")
+
+    content = F.xxhash64("text")
+    ids = docs.groupBy("doc_id").agg(F.count("*").alias("n"), (F.min(content) < F.max(content)).alias("differ"))
+    repeated = stored("repeated", ids.filter("n > 1 and doc_id is not null").select("doc_id", "differ"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("doc"))
+    single = rows.filter("doc_id is not null").join(repeated, "doc_id", "left_anti").select(F.col("doc_id").alias("key"), "doc")
+    again = rows.join(repeated, "doc_id", "left").filter("doc_id is null or differ is not null")
+    hashed = F.xxhash64("doc_id", "doc.text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    key = F.when(F.col("doc_id").isNull() | F.col("differ"), hashed).otherwise(F.col("doc_id")).alias("key")
+    return single.union(stored("again", again.select(key, "doc").dropDuplicates(["key"])))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
-    groups = near_duplicates(texts, new_location(spark, "pipeline"))
-    copies = groups.filter("id <> component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates; one without an id only if none has one."""
+    place = new_location(spark, "pipeline")
+    rows = distinct_documents(docs, place)
+    groups = near_duplicates(rows.select(F.col("key").alias("id"), F.col("doc.text").alias("text")), place)
+    copies = groups.filter("id <> component_id").select(F.col("id").alias("key"))
+    return rows.join(copies, "key", "left_anti").select("doc.*")
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

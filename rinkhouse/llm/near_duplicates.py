@@ -12,8 +12,8 @@ member that a hash picks for the bucket, which joins most copies.  Buckets that
 still hold several components are then searched for links between them, in tiles
 of bounded size, so a group may hold any share of all documents.
 
-A document without words has an empty set and is linked with nothing.  A null id
-takes part but names no component.
+A document without words has an empty set and is linked with nothing.  A document
+with a null id joins the component of an equal set, but is not compared with near copies.
 """
 
 from __future__ import annotations

@@ -36,3 +36,14 @@ def test_documents_stay_when_no_language_is_labelled(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = corpus_pipeline.identify_language(spark, docs, str(tmp_path)).collect()
     assert sorted(map(tuple, got)) == rows[:2]
+
+
+def test_one_copy_stays_of_repeated_and_of_missing_ids(spark, tmp_path):
+    rng = random.Random(4)
+    a, b, c, d, e = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(200)) for _ in range(5))
+    rows = [(1, a), (1, a), (None, a + " more"), (None, b), (None, b), (None, b + " more"), (2, c), (2, d), (3, d), (4, e)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()]
+    assert sorted(i for i, _ in got if i) == [1, 2, 3, 4] and len(got) == 5
+    assert {(1, a), (2, c), (3, d), (4, e)} < set(got)
+    assert {t for i, t in got if i is None} <= {b, b + " more"}
