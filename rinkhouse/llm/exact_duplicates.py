@@ -64,7 +64,9 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     hashed = materialize(rows.select("id", "key", (whole if digests else F.col("key")).alias("text_sha256")))
     shared, alone = hashed.filter("key is not null"), hashed.filter("key is null")
     groups = shared.groupBy("key").agg(F.max("id").alias("largest"), F.count("*").alias("n"))
-    found = shared.join(groups.filter("n > 1"), "key", "left").select("id", "largest", "n", "text_sha256")
+    # Stored, so that the join has a shuffle of its own, in which Spark can split a large group of copies.
+    groups = materialize(groups.filter("n > 1"))
+    found = shared.join(groups, "key", "left").select("id", "largest", "n", "text_sha256")
     none = F.lit(None)
     found = found.union(alone.select("id", none.cast(shared.schema["id"].dataType), none.cast("long"), "text_sha256"))
     keep = F.when(F.col("n").isNull(), F.col("id")).otherwise(F.col("largest"))
