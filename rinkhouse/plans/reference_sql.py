@@ -736,6 +736,26 @@ SELECT CAST(date_trunc('hour', fetched_at) AS TIMESTAMP) AS window_start, count(
 FROM outcomes WHERE fetched_at IS NOT NULL GROUP BY 1
 """
 
+STREAM_SCORE_CHANGES = """
+WITH records AS (
+  SELECT game_id, payload_id, lower(trim(status)) AS status, home_score, away_score
+  FROM game_records WHERE game_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY game_id, payload_id ORDER BY home_score NULLS FIRST, away_score NULLS FIRST,
+                             lower(trim(status)) NULLS FIRST) = 1
+),
+followed AS (
+  SELECT *, row_number() OVER w = 1 AS first, lag(status) OVER w AS old_status, lag(home_score) OVER w AS old_home,
+         lag(away_score) OVER w AS old_away
+  FROM records WINDOW w AS (PARTITION BY game_id ORDER BY payload_id)
+)
+SELECT game_id, payload_id, status, home_score, away_score,
+       coalesce(home_score, 0) - coalesce(old_home, 0) AS home_change,
+       coalesce(away_score, 0) - coalesce(old_away, 0) AS away_change
+FROM followed
+WHERE first OR status IS DISTINCT FROM old_status OR home_score IS DISTINCT FROM old_home
+      OR away_score IS DISTINCT FROM old_away
+"""
+
 REFRESH_WAREHOUSE = _with(*FACTS, standings_elements_cte()) + """
 SELECT 'teams' AS table_name, (SELECT count(*) FROM teams) AS accepted,
        (SELECT count(*) FROM teams_latest WHERE name IS NULL) AS refused
@@ -754,6 +774,44 @@ UNION ALL SELECT 'standings_snapshot', (SELECT count(*) FROM snapshots),
        (SELECT count(*) FROM standing_best) - (SELECT count(*) FROM snapshots)
 """
 
+LOAD_DECLARED_TABLES = _with(*FACTS, LEDGER_CTE, standings_elements_cte()) + f""",
+accepted_runs AS (SELECT * FROM run_state WHERE dag_id IS NOT NULL AND source IS NOT NULL AND endpoint IS NOT NULL),
+stat_rows AS (SELECT DISTINCT game_id, player_id, team_id FROM lines WHERE player_id IS NOT NULL),
+judged AS (
+  SELECT 'ingestion_runs' AS table_name, false AS wrong_type,
+         dag_id IS NULL OR source IS NULL OR endpoint IS NULL AS missing_value, false AS repeated_key, false AS missing_parent
+  FROM run_state
+  UNION ALL SELECT 'raw_api_payloads', false, endpoint IS NULL OR payload IS NULL, count(*) OVER (PARTITION BY id) > 1,
+         run_id IS NOT NULL AND run_id NOT IN (SELECT run_id FROM accepted_runs)
+  FROM raw_payloads
+  UNION ALL SELECT 'teams', false, name IS NULL, false, false FROM teams_latest
+  UNION ALL SELECT 'players', birth_date IS NOT NULL AND {strict_date('birth_date')} IS NULL, full_name IS NULL, false,
+         team_id IS NOT NULL AND team_id NOT IN (SELECT team_id FROM teams)
+  FROM players_latest
+  UNION ALL SELECT 'games', game_date IS NOT NULL AND {strict_date('game_date')} IS NULL, false, false,
+         coalesce(home_team_id NOT IN (SELECT team_id FROM teams), false)
+         OR coalesce(away_team_id NOT IN (SELECT team_id FROM teams), false)
+  FROM games_latest
+  UNION ALL SELECT DISTINCT 'seasons:' || season, false, false, false, false FROM games WHERE season IS NOT NULL
+  UNION ALL SELECT 'player_game_stats', false, false, count(*) OVER (PARTITION BY game_id, player_id) > 1,
+         game_id NOT IN (SELECT game_id FROM games) OR player_id NOT IN (SELECT player_id FROM players)
+         OR coalesce(team_id NOT IN (SELECT team_id FROM teams), false)
+  FROM stat_rows
+  UNION ALL SELECT 'team_game_stats', false, false, false,
+         game_id NOT IN (SELECT game_id FROM games) OR coalesce(team_id NOT IN (SELECT team_id FROM teams), false)
+  FROM tgs_candidates
+  UNION ALL SELECT 'standings_snapshot', bad, false, false,
+         coalesce(team_id NOT IN (SELECT team_id FROM teams), false)
+  FROM standing_best
+)
+SELECT split_part(table_name, ':', 1) AS table_name,
+       count_if(NOT (wrong_type OR missing_value OR repeated_key OR missing_parent)) AS accepted,
+       count_if(wrong_type) AS wrong_type, count_if(missing_value AND NOT wrong_type) AS missing_value,
+       count_if(repeated_key AND NOT (wrong_type OR missing_value)) AS repeated_key,
+       count_if(missing_parent AND NOT (wrong_type OR missing_value OR repeated_key)) AS missing_parent
+FROM judged GROUP BY 1
+"""
+
 STUCK_RUNS = _with(LEDGER_CTE) + """
 SELECT run_id, endpoint, started_at,
        (epoch_us(TIMESTAMP '2025-07-02 00:00:00') - epoch_us(started_at)) / 3.6e9 AS hours_open
@@ -825,6 +883,8 @@ REFERENCE = {
     "stream_standings_snapshot": STREAM_STANDINGS_SNAPSHOT,
     "stream_fetch_failure_rate": STREAM_FETCH_FAILURE_RATE,
     "refresh_warehouse": REFRESH_WAREHOUSE,
+    "stream_score_changes": STREAM_SCORE_CHANGES,
+    "load_declared_tables": LOAD_DECLARED_TABLES,
 }
 
 

@@ -24,6 +24,9 @@ from pyspark.sql import DataFrame
 from rinkhouse.tables import API_RESPONSES
 
 RETRY_STATUSES = frozenset({429, 500, 502, 503, 504})
+#: Responses are handed on once they hold this many characters, or this many are done.
+HANDED_CHARACTERS = 1 << 22
+HANDED_ROWS = 500
 
 
 class TransportError(Exception):
@@ -75,26 +78,32 @@ def _fetch_partition(
     retries: int,
     backoff: float,
 ) -> Iterator[pd.DataFrame]:
+    def handed(rows: list[tuple]) -> pd.DataFrame:
+        types = {"request_id": "int64", "attempt": "int32", "http_status": "Int32"}
+        return pd.DataFrame(rows, columns=API_RESPONSES.names).astype(types)
+
     transport = make_transport()
+    rows, held = [], 0
     try:
         for batch in batches:
-            rows = []
             for req in batch.itertuples(index=False):
-                url = request_url(base_url, req.endpoint, getattr(req, "params", None))
                 for attempt in range(1, retries + 2):
                     status, body, error = None, None, None
                     try:
+                        url = request_url(base_url, req.endpoint, getattr(req, "params", None))
                         status, body = transport.get(url)
-                    except TransportError as err:
+                    except (TransportError, ValueError) as err:  # a ValueError: no address can be made of the endpoint
                         error = str(err) or "transport error"
                     rows.append((req.request_id, attempt, req.endpoint, _utc_now(), status, body, error))
+                    held += len(body or "")
                     if status is not None and status not in RETRY_STATUSES:
                         break
                     if attempt <= retries and backoff:
                         time.sleep(backoff * attempt)
-            yield pd.DataFrame(rows, columns=API_RESPONSES.names).astype(
-                {"request_id": "int64", "attempt": "int32", "http_status": "Int32"}
-            )
+                if held >= HANDED_CHARACTERS or len(rows) >= HANDED_ROWS:
+                    yield handed(rows)
+                    rows, held = [], 0
+        yield handed(rows)
     finally:
         transport.close()
 
@@ -109,7 +118,8 @@ def fetch_endpoints(
 ) -> DataFrame:
     """Fetch every planned request; one output row per attempt, as ``api_responses``.
 
-    A transport error, 429 or 5xx status is retried up to ``retries`` times.
+    A transport error, 429 or 5xx status is retried up to ``retries`` times.  An
+    endpoint of which no address can be made counts as a transport error.
     ``concurrency`` sets the number of tasks, and so the number of requests
     in flight; the requests are spread over them by request_id.
     """

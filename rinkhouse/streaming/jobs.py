@@ -10,7 +10,6 @@ whatever input exists and stops, which also serves scheduled runs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,35 +24,10 @@ from rinkhouse.plans import ingestion as I
 from rinkhouse.plans.warehouse import WarehouseBuild, team_keys
 from rinkhouse.session import configure, new_location
 from rinkhouse.sources.storage import exists, read_batches
-from rinkhouse.streaming.common import latest_rows, run_to_completion, stream_table, upsert_sink
+from rinkhouse.streaming.common import StreamPaths, latest_rows, run_to_completion, start, stream_table, upsert_sink
 from rinkhouse.tables import API_RESPONSES, RAW_PAYLOADS, RUN_EVENTS, STAT_LINES
 
 
-@dataclass
-class StreamPaths:
-    """Where a streaming job keeps its checkpoint and its output table."""
-
-    root: str
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/checkpoint"
-
-    @property
-    def output(self) -> str:
-        return f"{self.root}/output"
-
-
-def _start(df: DataFrame, paths: StreamPaths, sink, mode: str = "update"):
-    return (
-        df.writeStream.outputMode(mode)
-        .foreachBatch(sink)
-        .option("checkpointLocation", paths.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
 # Run ledger -----------------------------------------------------------------------
 
 _FOLDED = ["run_id", "o", "c"]
@@ -63,7 +37,7 @@ def stream_run_ledger(spark: SparkSession, source: str, paths: StreamPaths, max_
     """Current state of every run while ledger events stream in (close may precede open)."""
     events = stream_table(spark, source, "run_events", RUN_EVENTS, max_files)
     folded = L.fold_events(events)
-    run_to_completion(_start(folded, paths, upsert_sink(paths.output)))
+    run_to_completion(start(folded, paths, upsert_sink(paths.output, ["run_id"])))
     return L.finish_state(latest_rows(spark, paths.output, ["run_id"], _FOLDED, folded.schema))
 
 
@@ -81,7 +55,7 @@ def stream_latest_payload_per_endpoint(
     raw = stream_table(spark, source, "raw_payloads", RAW_PAYLOADS, max_files)
     best = raw.groupBy("endpoint").agg(F.max(F.struct("id", "fetched_at", "payload")).alias("b"))
     flat = best.select("endpoint", "b.id", "b.fetched_at", "b.payload")
-    run_to_completion(_start(flat, paths, upsert_sink(paths.output)))
+    run_to_completion(start(flat, paths, upsert_sink(paths.output, ["endpoint"])))
     return latest_rows(spark, paths.output, ["endpoint"], ["endpoint", "id", "fetched_at", "payload"], flat.schema).select(
         "endpoint", "id", "fetched_at", "payload"
     )
@@ -112,7 +86,7 @@ def stream_box_scores(spark: SparkSession, source: str, paths: StreamPaths, max_
         *[F.sum(c).cast("long").alias(c) for c in BOX_SUMS],
         F.bool_and("penalty_kill_success").alias("penalty_kill_success"),
     )
-    run_to_completion(_start(box, paths, upsert_sink(paths.output)))
+    run_to_completion(start(box, paths, upsert_sink(paths.output, ["game_id", "team_id"])))
     cols = ["game_id", "team_id", *BOX_SUMS, "penalty_kill_success"]
     return latest_rows(spark, paths.output, ["game_id", "team_id"], cols, box.schema).select(*cols)
 
@@ -143,7 +117,7 @@ def stream_standings_snapshot(
         refused = F.col("bad_value") | (F.col("team_id").isNotNull() & F.col("_known").isNull())
         return joined.select(*_SNAP_KEY, *_COUNTS, refused.alias("refused"))
 
-    run_to_completion(_start(flat, paths, upsert_sink(paths.output, checked)))
+    run_to_completion(start(flat, paths, upsert_sink(paths.output, _SNAP_KEY, checked)))
     written = T.StructType(
         [flat.schema[c] for c in [*_SNAP_KEY, *_COUNTS]] + [T.StructField("refused", T.BooleanType())]
     )
@@ -184,7 +158,7 @@ def stream_fetch_failure_rate(
         "failed",
         (F.col("failed") / F.col("responses")).alias("failure_rate"),
     )
-    run_to_completion(_start(flat, paths, upsert_sink(paths.output)))
+    run_to_completion(start(flat, paths, upsert_sink(paths.output, ["window_start"])))
     cols = ["window_start", "responses", "failed", "failure_rate"]
     return latest_rows(spark, paths.output, ["window_start"], cols, flat.schema).select(*cols)
 

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rinkhouse.plans import ingestion as I
 from rinkhouse.plans import payloads as P
 from rinkhouse.plans import runs as RU
 from rinkhouse.plans.warehouse import WarehouseBuild
+from rinkhouse.streaming import common as C
 from rinkhouse.streaming import jobs as S
+from rinkhouse.streaming import scores as SC
 from rinkhouse.tables import INPUTS
 
 
@@ -90,8 +94,6 @@ def test_incremental_equals_daily_and_restarts(spark, split_feed, tmp_path):
 
 def test_incremental_resumes_after_stop(spark, split_feed, tmp_path):
     """Input arriving in two steps, with the job stopped in between, lands like one uninterrupted run."""
-    import shutil
-
     src = os.path.join(split_feed, "api_responses.parquet")
     parts = sorted(f for f in os.listdir(src) if f.endswith(".parquet"))
     inbox = tmp_path / "inbox" / "api_responses.parquet"
@@ -112,8 +114,6 @@ def test_incremental_resumes_after_stop(spark, split_feed, tmp_path):
 
 
 def test_ledger_stream_resumes_after_stop(spark, split_feed, tmp_path):
-    import shutil
-
     src = os.path.join(split_feed, "run_events.parquet")
     parts = sorted(f for f in os.listdir(src) if f.endswith(".parquet"))
     inbox = tmp_path / "inbox" / "run_events.parquet"
@@ -127,6 +127,70 @@ def test_ledger_stream_resumes_after_stop(spark, split_feed, tmp_path):
     assert same(got, RU.run_ledger_state_job(spark, split_feed))
 
 
+def test_score_changes_do_not_depend_on_the_split(spark, split_feed, tmp_path):
+    """The same rows from one batch, from one file at a time, and from two runs of a job that stopped."""
+    whole = SC.stream_score_changes(spark, split_feed, S.StreamPaths(str(tmp_path / "whole")))
+    assert same(SC.stream_score_changes(spark, split_feed, S.StreamPaths(str(tmp_path / "files")), max_files=1), whole)
+    source, inbox = os.path.join(split_feed, "game_records.parquet"), tmp_path / "inbox" / "game_records.parquet"
+    inbox.mkdir(parents=True)
+    parts = sorted(f for f in os.listdir(source) if f.endswith(".parquet"))
+    for arrived in (parts[2:], parts[:2]):
+        for f in arrived:
+            shutil.copy(os.path.join(source, f), inbox / f)
+        stopped = SC.stream_score_changes(spark, str(tmp_path / "inbox"), S.StreamPaths(str(tmp_path / "stopped")))
+    assert same(stopped, whole)
+
+
+def test_late_and_repeated_records_correct_later_changes(spark, tmp_path):
+    """Records made up for the test, one file and batch each."""
+    steps = [
+        [(1, 7, 0, 0, "Live "), (5, 7, 2, 0, "live"), (6, 7, 2, 1, "final"), (9, None, 1, 1, "live")],
+        [(3, 7, 2, 0, "live"), (5, 7, 2, 0, "live")],  # the change moves from 5 to 3
+        [(6, 7, None, 1, "final"), (2, 8, 1, None, None)],  # a smaller record with the same id
+    ]
+    paths = S.StreamPaths(str(tmp_path / "out"))
+    for k, rows in enumerate(steps):
+        frame = spark.createDataFrame(
+            [(p, g, None, None, 1, 2, h, a, s, None) for p, g, h, a, s in rows], INPUTS["game_records"]
+        )
+        frame.coalesce(1).write.mode("append").parquet(f"{tmp_path}/in/game_records.parquet")
+        got = {tuple(r) for r in SC.stream_score_changes(spark, f"{tmp_path}/in", paths).collect()}
+        want = [
+            {(7, 1, "live", 0, 0, 0, 0), (7, 5, "live", 2, 0, 2, 0), (7, 6, "final", 2, 1, 0, 1)},
+            {(7, 1, "live", 0, 0, 0, 0), (7, 3, "live", 2, 0, 2, 0), (7, 6, "final", 2, 1, 0, 1)},
+            {(7, 1, "live", 0, 0, 0, 0), (7, 3, "live", 2, 0, 2, 0), (7, 6, "final", None, 1, -2, 1), (8, 2, None, 1, None, 1, 0)},
+        ]
+        assert got == want[k]
+
+
+def test_merged_epochs_give_one_row_a_key_and_an_interrupted_merge_nothing(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "out")
+    sink = C.upsert_sink(path, ["k"], merge_every=3)
+
+    def epoch(n):
+        sink(spark.createDataFrame([(None if k == 0 else k, n if k % (n + 1) == 0 else None) for k in range(n + 2)], "k long, v long"), n)
+
+    def read():
+        return {(r.k, r.v) for r in C.latest_rows(spark, path, ["k"], ["k", "v"], T.StructType.fromDDL("k long, v long")).collect()}
+
+    def stops(*_):
+        raise RuntimeError("stopped")
+
+    for n in range(5):
+        epoch(n)
+    want = {(None, 4), (5, 4), *((k, None) for k in range(1, 5))}
+    schema = T.StructType.fromDDL("k long, v long")
+    assert read() == want
+    monkeypatch.setattr(C, "append_batch", stops)
+    with pytest.raises(RuntimeError):
+        epoch(5)
+    monkeypatch.undo()
+    after = read()
+    epoch(5)
+    assert read() == after == {(None, 5), (6, 5), *((k, None) for k in range(1, 6))}
+    assert C.stored_epochs(spark, path, schema).count() == 7
+
+
 def test_batch_clock_after_a_stop_while_it_was_written(spark, tmp_path):
     (tmp_path / "_clock" / "7").mkdir(parents=True)
     first = S._batch_clock(spark, str(tmp_path), "7")
