@@ -43,3 +43,20 @@ def normal_name(name: Column | str) -> Column:
         return names.map(lambda n: " ".join(unicodedata.normalize("NFC", n).split()).casefold(), na_action="ignore")
 
     return normal(name)
+
+
+def search_name(name: Column | str) -> Column:
+    """A name as someone types it: no accents, letter case or extra white space.
+
+    Letters that don't decompose into a base and marks, such as ø, stay as they are.
+    """
+
+    def plain(text: str) -> str:
+        bare = "".join(c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c) != "Mn")
+        return " ".join(bare.casefold().split())
+
+    @F.pandas_udf("string")
+    def searched(names: pd.Series) -> pd.Series:
+        return names.map(plain, na_action="ignore")
+
+    return searched(name)

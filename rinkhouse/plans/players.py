@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rinkhouse.functions.text import search_name
 from rinkhouse.plans.warehouse import WarehouseBuild
-
+from rinkhouse.sources.files import FeedTables
 
 
 def points_of(goals: str = "goals", assists: str = "assists"):
@@ -222,3 +223,21 @@ def top_scorers_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def team_rosters_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return team_rosters(WarehouseBuild(spark, source_dir).players())
+
+
+def player_name_index(player_records: DataFrame) -> DataFrame:
+    """Every player that a typed name can mean: search_name, player_id, latest_name, players (that share it).
+
+    Each spelling in the records counts, older ones included.  Spellings are brought
+    together before their search names are made, so a name costs one call however often it occurs.
+    """
+    named = player_records.filter(F.col("player_id").isNotNull() & F.col("full_name").isNotNull())
+    spellings = named.groupBy("player_id", "full_name").agg(F.max("payload_id").alias("latest"))
+    searched = spellings.withColumn("search_name", search_name("full_name")).filter("search_name <> ''")
+    index = searched.groupBy("search_name", "player_id").agg(F.min_by("full_name", F.struct(-F.col("latest"), "full_name")).alias("latest_name"))
+    shared = index.groupBy("search_name").agg(F.count("*").alias("players"))
+    return index.join(shared, "search_name").select("search_name", "player_id", "latest_name", "players")
+
+
+def player_name_index_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return player_name_index(FeedTables(spark, source_dir).player_records)

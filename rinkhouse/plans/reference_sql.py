@@ -736,6 +736,85 @@ SELECT CAST(date_trunc('hour', fetched_at) AS TIMESTAMP) AS window_start, count(
 FROM outcomes WHERE fetched_at IS NOT NULL GROUP BY 1
 """
 
+PREGAME_FEATURES = _with(TEAMS_CTE, GAMES_CTE, FINALS_CTE, standings_elements_cte()) + """,
+sides AS (
+  SELECT DISTINCT game_id, season, game_date, unnest([home_team_id, away_team_id]) AS team_id
+  FROM games WHERE season IS NOT NULL AND game_date IS NOT NULL
+),
+known AS (
+  SELECT s.game_id, s.team_id,
+    (SELECT count(*) FROM results r WHERE r.season = s.season AND r.team_id = s.team_id AND r.opponent_id <> r.team_id
+       AND r.game_date < s.game_date) AS games,
+    (SELECT count(*) FROM results r WHERE r.season = s.season AND r.team_id = s.team_id AND r.opponent_id <> r.team_id
+       AND r.game_date < s.game_date AND r.goals_for > r.goals_against) AS wins,
+    (SELECT max({'d': p.snapshot_date, 'p': p.points}) FROM snapshots p WHERE p.season = s.season AND p.team_id = s.team_id
+       AND p.snapshot_date < s.game_date).p AS points,
+    (SELECT date_diff('day', max(o.game_date), s.game_date) FROM sides o WHERE o.season = s.season AND o.team_id = s.team_id
+       AND (o.game_date < s.game_date OR (o.game_date = s.game_date AND o.game_id < s.game_id))) AS rest_days
+  FROM sides s WHERE s.team_id IS NOT NULL
+)
+SELECT g.game_id, g.season, g.game_date, g.home_team_id, g.away_team_id, h.games AS home_games, a.games AS away_games,
+       CASE WHEN h.games > 0 THEN h.wins / h.games END AS home_win_share,
+       CASE WHEN a.games > 0 THEN a.wins / a.games END AS away_win_share,
+       h.points AS home_points, a.points AS away_points, h.rest_days AS home_rest_days, a.rest_days AS away_rest_days,
+       (SELECT f.home_score > f.away_score FROM finals f WHERE f.game_id = g.game_id) AS home_won
+FROM games g
+JOIN known h ON h.game_id = g.game_id AND h.team_id = g.home_team_id
+JOIN known a ON a.game_id = g.game_id AND a.team_id = g.away_team_id
+WHERE g.home_team_id <> g.away_team_id
+"""
+
+_LINE_SUMS = ", ".join(
+    f"CAST(sum(CASE WHEN json_extract(e, '$.{c}') IS NULL THEN 0 WHEN json_type(json_extract(e, '$.{c}')) IN ('BIGINT', 'UBIGINT') "
+    f"THEN CAST(json_extract_string(e, '$.{c}') AS BIGINT) END) AS BIGINT) AS {c}"
+    for c in ("goals", "assists", "shots", "plus_minus", "penalty_minutes")
+)
+
+GAME_STATS_FROM_PAYLOADS = _with(*WAREHOUSE) + f""",
+summaries AS (
+  SELECT id, CAST(json_extract_string(payload, '$.game.game_id') AS BIGINT) AS game_id, json_extract(payload, '$.lines') AS l
+  FROM raw_payloads
+  WHERE json_type(payload) = 'OBJECT' AND json_type(json_extract(payload, '$.lines')) = 'ARRAY'
+    AND json_type(json_extract(payload, '$.game')) = 'OBJECT'
+    AND json_type(json_extract(payload, '$.game.game_id')) IN ('BIGINT', 'UBIGINT')
+  QUALIFY row_number() OVER (PARTITION BY json_extract_string(payload, '$.game.game_id') ORDER BY id DESC) = 1
+),
+places AS (SELECT id, game_id, l, unnest(range(CAST(json_array_length(l) AS BIGINT))) AS pos FROM summaries),
+elements AS (SELECT id, game_id, json_extract(l, '$[' || pos || ']') AS e FROM places),
+sums AS (
+  SELECT game_id, CAST(json_extract_string(e, '$.player_id') AS BIGINT) AS player_id,
+         min(CAST(json_extract_string(e, '$.team_id') AS BIGINT)) AS team_id,
+         max(CAST(json_extract_string(e, '$.team_id') AS BIGINT)) AS other_team, id AS payload_id, {_LINE_SUMS},
+         CAST(sum(CASE WHEN json_extract(e, '$.toi') IS NULL THEN 0
+             WHEN json_type(json_extract(e, '$.toi')) = 'VARCHAR'
+                  AND regexp_full_match(json_extract_string(e, '$.toi'), '[0-9]+:[0-5][0-9]')
+             THEN CAST(split_part(json_extract_string(e, '$.toi'), ':', 1) AS BIGINT) * 60
+                  + CAST(split_part(json_extract_string(e, '$.toi'), ':', 2) AS BIGINT) END) AS BIGINT) AS time_on_ice_seconds
+  FROM elements
+  WHERE json_type(e) = 'OBJECT' AND json_type(json_extract(e, '$.player_id')) IN ('BIGINT', 'UBIGINT')
+    AND json_type(json_extract(e, '$.team_id')) IN ('BIGINT', 'UBIGINT')
+  GROUP BY ALL
+)
+SELECT * EXCLUDE (other_team) FROM sums
+WHERE team_id = other_team AND game_id IN (SELECT game_id FROM games) AND player_id IN (SELECT player_id FROM players)
+  AND team_id IN (SELECT team_id FROM teams)
+"""
+
+PLAN_BACKFILL = _with(*WAREHOUSE) + ", record_counts AS (" + COUNT_RECORDS.strip() + """),
+wanted AS (
+  SELECT '/standings/' || strftime(d, '%Y-%m-%d') AS endpoint, 'standings' AS kind, strftime(d, '%Y-%m-%d') AS subject
+  FROM (SELECT unnest(generate_series(DATE '2024-01-01', (SELECT CAST(max(fetched_at) AS DATE) FROM raw_payloads), INTERVAL 1 DAY)) AS d)
+  UNION ALL SELECT '/games/' || game_id || '/summary', 'game', CAST(game_id AS VARCHAR) FROM games WHERE lower(trim(status)) = 'final'
+  UNION ALL SELECT '/players/' || player_id || '/profile', 'player', CAST(player_id AS VARCHAR) FROM players
+),
+covered AS (
+  SELECT endpoint, CAST(fetched_at AS DATE) AS day FROM raw_payloads JOIN record_counts USING (id) WHERE countable
+)
+SELECT * FROM wanted
+WHERE endpoint NOT IN (SELECT endpoint FROM covered)
+  AND NOT (kind = 'standings' AND subject IN (SELECT strftime(day, '%Y-%m-%d') FROM covered WHERE endpoint = '/standings/current'))
+"""
+
 STREAM_SCORE_CHANGES = """
 WITH records AS (
   SELECT game_id, payload_id, lower(trim(status)) AS status, home_score, away_score
@@ -883,6 +962,9 @@ REFERENCE = {
     "stream_standings_snapshot": STREAM_STANDINGS_SNAPSHOT,
     "stream_fetch_failure_rate": STREAM_FETCH_FAILURE_RATE,
     "refresh_warehouse": REFRESH_WAREHOUSE,
+    "pregame_features": PREGAME_FEATURES,
+    "game_stats_from_payloads": GAME_STATS_FROM_PAYLOADS,
+    "plan_backfill": PLAN_BACKFILL,
     "stream_score_changes": STREAM_SCORE_CHANGES,
     "load_declared_tables": LOAD_DECLARED_TABLES,
 }
