@@ -128,3 +128,17 @@ def present_non_integer(value: Column, sql_type: str = "int") -> Column:
 def to_text(doc: Column) -> Column:
     """Serialize a variant document back to JSON text (nulls inside objects are kept)."""
     return F.to_json(doc)
+
+
+# Half a surrogate pair, an exponent, or more digits than a double holds.
+_INEXACT = r"\\u[dD][89a-fA-F]|[0-9][eE]|[0-9.]{16}"
+
+
+def inexact_text(text: Column) -> Column:
+    """The text of a well-formed document if a variant may not hold its every value exactly, else null."""
+    return F.when(text.rlike(_INEXACT), _strip_bom(text))
+
+
+def exact_text(text: Column, doc: Column) -> Column:
+    """A document as JSON text, every string and number with its exact value."""
+    return F.coalesce(inexact_text(text), to_text(doc))

@@ -8,19 +8,19 @@ step works on the variant.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkhouse.functions.json import (
     count_under,
+    exact_text,
     int_field,
     parse_stored,
     present_non_integer,
     root_type_of_text,
     string_field,
-    to_text,
 )
 
 _SIMPLE_KEY = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
@@ -43,11 +43,12 @@ def with_doc(raw: DataFrame, text: str = "payload") -> DataFrame:
 def latest_payload(raw: DataFrame, n: int = 1, payload: Column | None = None) -> DataFrame:
     """The payloads of the ``n`` highest ids; recency is the id, never fetched_at.
 
-    Planned as a per-task top-n merged at the end (TakeOrderedAndProject),
-    with no full sort.
+    The ids are found first.  As constants they reach the scan, which then reads only the
+    parts of the table that hold them.
     """
     value = payload if payload is not None else F.col("payload")
-    return raw.select("id", value.alias("payload")).orderBy(F.desc("id")).limit(n).select("payload")
+    newest = [r.id for r in raw.select("id").orderBy(F.desc("id")).limit(n).collect()]
+    return raw.filter(F.col("id").isin(newest)).select("id", value.alias("payload")).orderBy(F.desc("id")).limit(n).select("payload")
 
 
 def latest_per(raw: DataFrame, per: str = "endpoint", n: int = 1, payload: Column | None = None) -> DataFrame:
@@ -65,16 +66,16 @@ def latest_per(raw: DataFrame, per: str = "endpoint", n: int = 1, payload: Colum
 
 
 def serialize_payloads(raw_with_doc: DataFrame) -> DataFrame:
-    """Every stored document as JSON text (nulls inside objects kept)."""
-    return raw_with_doc.select("id", to_text(F.col("doc")).alias("json_text"))
+    """Every stored document as JSON text (nulls inside objects kept, values exact)."""
+    return raw_with_doc.select("id", exact_text(F.col("payload"), F.col("doc")).alias("json_text"))
 
 
-def count_records(raw: DataFrame, key: str = "standings") -> DataFrame:
-    """Records each stored payload carries under ``key``, and whether it is countable."""
+def count_records(raw: DataFrame, key: str = "standings", keep: Sequence[str] = ("id",)) -> DataFrame:
+    """Records each stored payload carries under ``key``, and whether it is countable, beside the columns to ``keep``."""
     root_object = root_type_of_text(F.col("payload")) == "object"
     counted = with_doc(raw).withColumn("records", count_under(F.col("doc"), key, root_object))
     return counted.select(
-        "id", "records", F.col("records").isNotNull().alias("countable")
+        *keep, "records", F.col("records").isNotNull().alias("countable")
     )
 
 

@@ -69,6 +69,14 @@ def classify(responses: DataFrame, key: str = RECORDS_KEY) -> DataFrame:
     )
 
 
+def outcomes(responses: DataFrame) -> DataFrame:
+    """Each response once with its outcome.
+
+    Bodies are checked where they are read; only the outcomes are compared to remove copies.
+    """
+    return distinct_responses(classify(responses).drop("doc", "body"))
+
+
 def error_text(failure, status, error):
     """A readable cause for a failed response."""
     return (

@@ -1,17 +1,15 @@
 """Daily ingestion: fetched responses become run-ledger events and landed payloads.
 
-The job runs in four steps, each a plain Spark write:
+The job runs in four steps:
 
-1. Stage.  Copies of a response collapse to one row per (request_id,
-   attempt); each response is checked (HTTP status, strict JSON, record
-   count) and the result, with the decoded document as a variant, is written
-   once.  Every later step rescans this stage instead of re-parsing bodies.
+1. Check.  Every response is checked where it is read (HTTP status, strict JSON, record
+   count).  Only the outcomes move, to collapse copies to one row per (request_id, attempt).
 2. Identify.  Run ids and payload ids are assigned in one sorted pass over
    (fetched_at or now, request_id, attempt), starting after the highest ids
    stored by earlier batches.
-3. Write open events, then the landed payloads (partitioned by fetch month,
-   each file sorted by id so row-group statistics prune id and time ranges),
-   then the close and fail events last.
+3. Write open events, then the payloads, then the close and fail events last.  Documents
+   are joined to their ids, which is their only shuffle, and written once, partitioned by
+   fetch month; each file is sorted by id, so row-group statistics prune id ranges.
 4. Report one row per response.
 
 Every table is written under the batch's own partition with dynamic
@@ -22,15 +20,17 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rinkhouse.clock import AS_OF
+from rinkhouse.functions.json import inexact_text, parse_stored
 from rinkhouse.functions.time import ts_literal
 from rinkhouse.operators import ledger as L
 from rinkhouse.operators.ids import assign_serials
-from rinkhouse.operators.responses import classify, distinct_responses, error_text
+from rinkhouse.operators.payloads import latest_payload
+from rinkhouse.operators.responses import distinct_responses, error_text, outcomes
 from rinkhouse.session import configure, new_location
 from rinkhouse.sources.files import FeedTables
 from rinkhouse.sources.storage import append_batch, read_batch, read_batches
@@ -45,6 +45,8 @@ LANDED_SCHEMA = T.StructType(
         T.StructField("endpoint", T.StringType()),
         T.StructField("fetched_at", T.TimestampNTZType()),
         T.StructField("payload", T.VariantType()),
+        # The document's text, where the variant may not hold its every value exactly.
+        T.StructField("exact_payload", T.StringType()),
         T.StructField("request_id", T.LongType()),
         T.StructField("attempt", T.IntegerType()),
         T.StructField("fetch_month", T.StringType()),
@@ -80,7 +82,7 @@ OUTCOME_COLUMNS = [
 
 
 class Warehouse:
-    """Locations of the ledger, payload and staging tables under one root."""
+    """Locations of the ledger, payload and outcome tables under one root."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
@@ -97,43 +99,17 @@ class Warehouse:
     def outcomes(self) -> str:
         return f"{self.root}/ingestion_outcomes"
 
-    def stage(self, batch_id: str) -> str:
-        return f"{self.root}/_staging/{batch_id}"
 
-
-def stage_responses(responses: DataFrame, now: datetime, path: str) -> DataFrame:
-    """Classify each distinct response once and write the result to ``path``."""
-    classified = classify(distinct_responses(responses))
-    staged = classified.select(
-        "request_id",
-        "attempt",
-        "endpoint",
-        "fetched_at",
-        "http_status",
-        "error",
-        "well_formed",
-        "records",
-        "failure",
-        "doc",
-        F.coalesce(F.col("fetched_at"), ts_literal(now)).alias("order_at"),
-    )
-    staged.write.mode("overwrite").parquet(path)
-    return staged.sparkSession.read.parquet(path)
-
-
-def identify(staged: DataFrame, run_start: int, payload_start: int) -> DataFrame:
-    """Run ids for every response and payload ids for the landed ones, in one order.
-
-    The documents stay behind; they are joined to their ids when they land.
-    """
+def identify(checked: DataFrame, run_start: int, payload_start: int) -> DataFrame:
+    """Run ids for every response and payload ids for the landed ones, in one order."""
     return assign_serials(
-        staged.drop("doc"),
+        checked,
         ORDER,
         [("run_id", run_start, None), ("payload_id", payload_start, F.col("well_formed"))],
     )
 
 
-def outcomes(identified: DataFrame) -> DataFrame:
+def report_of(identified: DataFrame) -> DataFrame:
     """One row per response: its run, status, failure, count and payload id."""
     failed = F.col("failure").isNotNull()
     return identified.select(
@@ -150,6 +126,24 @@ def outcomes(identified: DataFrame) -> DataFrame:
     )
 
 
+def landed(responses: DataFrame, report: DataFrame, now: datetime) -> DataFrame:
+    """The documents of the responses that land, with their ids; copies share an id and land once."""
+    ids = report.filter("landed").select("request_id", "attempt", "run_id", "payload_id")
+    found = distinct_responses(responses.join(ids, ["request_id", "attempt"]))
+    at = F.coalesce("fetched_at", ts_literal(now))
+    return found.select(
+        F.col("payload_id").alias("id"),
+        "run_id",
+        "endpoint",
+        at.alias("fetched_at"),
+        parse_stored(F.col("body")).alias("payload"),
+        inexact_text(F.col("body")).alias("exact_payload"),
+        "request_id",
+        "attempt",
+        F.date_format(at, "yyyy-MM").alias("fetch_month"),
+    )
+
+
 def _max_id(df: DataFrame, col: str) -> int:
     top = df.agg(F.max(col).alias("m")).collect()[0]["m"]
     return 0 if top is None else int(top)
@@ -162,8 +156,11 @@ def daily_ingestion(
     now: datetime = AS_OF,
     dag_id: str = L.DAG_ID,
     source: str = L.SOURCE,
+    start: int = 1,
 ) -> DataFrame:
-    """Land one batch of responses; returns the per-response outcome table.
+    """Land one batch of responses, read twice; returns the per-response outcome table.
+
+    The first payload gets the id ``start`` unless earlier batches have landed some.
 
     A batch that ran before keeps its first ids, so running it again changes nothing
     even if later batches have landed since.
@@ -174,12 +171,10 @@ def daily_ingestion(
     earlier_payloads = read_batches(spark, warehouse.raw_payloads, LANDED_SCHEMA, exclude_batch=batch_id)
     before = read_batch(spark, warehouse.outcomes, OUTCOME_SCHEMA, batch_id).agg(F.min("run_id"), F.min("payload_id")).first()
     run_start = before[0] or _max_id(earlier_events, "run_id") + 1
-    payload_start = before[1] or _max_id(earlier_payloads, "id") + 1
+    payload_start = before[1] or max(_max_id(earlier_payloads, "id") + 1, start)
 
-    staged = stage_responses(responses, now, warehouse.stage(batch_id))
-    identified = identify(staged, run_start, payload_start)
-
-    report = outcomes(identified)
+    checked = outcomes(responses).withColumn("order_at", F.coalesce("fetched_at", ts_literal(now)))
+    report = report_of(identify(checked, run_start, payload_start))
     append_batch(report, warehouse.outcomes, batch_id)
     report = read_batch(spark, warehouse.outcomes, OUTCOME_SCHEMA, batch_id)
 
@@ -188,18 +183,8 @@ def daily_ingestion(
     )
     append_batch(L.open_events(opened, now), warehouse.run_events, batch_id, partition_by=["event"])
 
-    ids = report.filter("landed").select("request_id", "attempt", "run_id", "payload_id")
-    landed = staged.filter("well_formed").join(ids, ["request_id", "attempt"]).select(
-        F.col("payload_id").alias("id"),
-        "run_id",
-        "endpoint",
-        F.col("order_at").alias("fetched_at"),
-        F.col("doc").alias("payload"),
-        "request_id",
-        "attempt",
-        F.date_format("order_at", "yyyy-MM").alias("fetch_month"),
-    )
-    append_batch(landed, warehouse.raw_payloads, batch_id, partition_by=["fetch_month"], sort_within=["id"])
+    documents = landed(responses, report, now)
+    append_batch(documents, warehouse.raw_payloads, batch_id, partition_by=["fetch_month"], sort_within=["id"])
 
     closing = report.select(
         "run_id",
@@ -215,6 +200,11 @@ def daily_ingestion(
     return report.select(*OUTCOME_COLUMNS)
 
 
+def payload_text() -> Column:
+    """A landed payload as JSON text with its exact values."""
+    return F.coalesce("exact_payload", F.to_json("payload"))
+
+
 def landed_payloads(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The raw payload table as stored (payload as variant)."""
     return read_batches(spark, warehouse.raw_payloads, LANDED_SCHEMA)
@@ -235,13 +225,13 @@ def daily_ingestion_job(spark: SparkSession, source_dir: str, now: datetime = AS
     return daily_ingestion(feed.api_responses, wh, "all", now=now)
 
 
-def land_payloads_job(spark: SparkSession, source_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """The raw payload table after landing every response, payload as JSON text."""
+def land_payloads_job(spark: SparkSession, source_dir: str, now: datetime = AS_OF, start: int = 1) -> DataFrame:
+    """The raw payload table after landing every response, payload as JSON text; ids begin with ``start``."""
     feed = FeedTables(spark, source_dir)
     wh = Warehouse(new_location(spark, "land_payloads"))
-    daily_ingestion(feed.api_responses, wh, "all", now=now)
+    daily_ingestion(feed.api_responses, wh, "all", now=now, start=start)
     return landed_payloads(spark, wh).select(
-        "id", "request_id", "attempt", "run_id", "endpoint", "fetched_at", F.to_json("payload").alias("payload")
+        "id", "request_id", "attempt", "run_id", "endpoint", "fetched_at", payload_text().alias("payload")
     )
 
 
@@ -251,4 +241,4 @@ def ingest_then_latest_job(spark: SparkSession, source_dir: str, now: datetime =
     wh = Warehouse(new_location(spark, "ingest_then_latest"))
     daily_ingestion(feed.api_responses, wh, "all", now=now)
     stored = landed_payloads(spark, wh)
-    return stored.orderBy(F.desc("id")).limit(1).select(F.to_json("payload").alias("payload"))
+    return latest_payload(stored, payload=payload_text())

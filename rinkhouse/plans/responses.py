@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkhouse.clock import AS_OF
+from rinkhouse.functions.json import exact_text
 from rinkhouse.functions.text import endpoint_family
 from rinkhouse.functions.time import ts_literal
 from rinkhouse.operators import ledger as L
 from rinkhouse.operators.ids import assign_ids
 from rinkhouse.operators.responses import (
     RESPONSE_KEY,
-    classify,
     distinct_responses,
     error_text,
+    outcomes,
     with_http_flag,
     with_parsed,
 )
@@ -49,9 +50,8 @@ def parse_payloads_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     configure(spark)
     responses = with_http_flag(read_responses_job(spark, source_dir)).filter("http_ok")
-    parsed = with_parsed(responses).select(
-        *RESPONSE_KEY, "endpoint", "body", "well_formed", F.to_json("doc").alias("payload")
-    )
+    payload = F.when(F.col("well_formed"), exact_text(F.col("body"), F.col("doc"))).alias("payload")
+    parsed = with_parsed(responses).select(*RESPONSE_KEY, "endpoint", "body", "well_formed", payload)
     # Parsed once: filtering on well_formed would otherwise repeat the parse.
     parsed = materialize(parsed)
     quarantine = new_location(spark, "parse_payloads_quarantine")
@@ -103,8 +103,7 @@ def open_runs_job(spark: SparkSession, source_dir: str, now: datetime = AS_OF, s
 def fail_runs(responses: DataFrame, now: datetime = AS_OF, start: int = 0) -> DataFrame:
     """A failed run, with its cause, for every response rejected by a check."""
     configure(responses.sparkSession)
-    checked = classify(distinct_responses(responses)).drop("doc", "body")
-    return _runs(checked, now, start).filter(F.col("failure").isNotNull()).select(
+    return _runs(outcomes(responses), now, start).filter(F.col("failure").isNotNull()).select(
         *RESPONSE_KEY,
         "run_id",
         "failure",
@@ -127,7 +126,7 @@ def fail_runs_job(spark: SparkSession, source_dir: str, now: datetime = AS_OF) -
 def fetch_retry_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per request: attempts taken, and the outcome and status of the last one."""
     configure(spark)
-    checked = with_parsed(with_http_flag(read_responses_job(spark, source_dir)))
+    checked = outcomes(FeedTables(spark, source_dir).api_responses)
     outcome = (
         F.when(~F.col("http_ok"), "http_error").when(~F.col("well_formed"), "malformed").otherwise("ok")
     )
@@ -172,7 +171,7 @@ def request_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def endpoint_error_rates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily share of failed responses per endpoint family."""
     configure(spark)
-    checked = with_parsed(with_http_flag(read_responses_job(spark, source_dir)))
+    checked = outcomes(FeedTables(spark, source_dir).api_responses)
     malformed = F.col("http_ok") & ~F.col("well_formed")
     return (
         checked.groupBy(

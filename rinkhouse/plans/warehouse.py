@@ -321,10 +321,19 @@ def build_standings_snapshot_job(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def standings_backfill_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Backfilled snapshot rows, written to the snapshot history with refused records quarantined."""
+    """Backfilled snapshot rows, merged into the snapshot history with refused records quarantined.
+
+    Where the history has a row for the same season, team and day, the one that describes the day replaces it.
+    """
     wb = WarehouseBuild(spark, source_dir)
     accepted, refused = standings_backfill(wb.feed.raw_payloads, wb.teams())
-    return wb._store("standings_backfill", accepted, refused, STANDINGS_SNAPSHOT)
+    fetched, more = latest_standings(standings_records(with_doc(wb.feed.raw_payloads)), wb.teams())
+    same = F.lit(True)
+    for c in SNAPSHOT_KEY:
+        same = same & fetched[c].eqNullSafe(accepted[c])
+    history = assign_ids(fetched.join(accepted, same, "left_anti").unionByName(accepted), ["snapshot_date", "season", "team_id"], "id")
+    wb._store("standings_snapshot", history.select(*STANDINGS_SNAPSHOT.names), refused.unionByName(more), STANDINGS_SNAPSHOT)
+    return accepted
 
 
 REFRESH_ORDER = [

@@ -145,11 +145,12 @@ def stream_fetch_failure_rate(
     """
     configure(spark)
     responses = stream_table(spark, source, "api_responses", API_RESPONSES, max_files)
-    dated = responses.filter(F.col("fetched_at").isNotNull()).dropDuplicates(["request_id", "attempt"])
+    dated = responses.filter(F.col("fetched_at").isNotNull())
     ok = http_ok(F.col("http_status"))
     parsed = with_strict_parse(dated.withColumn("_ok_body", F.when(ok, F.col("body"))), "_ok_body")
-    failed = ~ok | ~F.col("well_formed")
-    hourly = parsed.groupBy(F.window("fetched_at", "1 hour").alias("w")).agg(
+    outcomes = parsed.select("request_id", "attempt", "fetched_at", (~ok | ~F.col("well_formed")).alias("failed"))
+    failed = F.col("failed")
+    hourly = outcomes.dropDuplicates(["request_id", "attempt"]).groupBy(F.window("fetched_at", "1 hour").alias("w")).agg(
         F.count("*").alias("responses"), F.count_if(failed).alias("failed")
     )
     flat = hourly.select(
@@ -198,7 +199,9 @@ def incremental_ingestion(
     def load(batch: DataFrame, epoch_id: int) -> None:
         batch_id = f"{int(epoch_id):012d}"
         now = _batch_clock(spark, warehouse.root, batch_id)
+        batch.persist()  # read twice, and the copies dropped so far are looked up each time
         I.daily_ingestion(batch, warehouse, now=now, batch_id=batch_id)
+        batch.unpersist()
 
     query = (
         fresh.writeStream.outputMode("append")
