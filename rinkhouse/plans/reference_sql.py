@@ -736,6 +736,13 @@ SELECT CAST(date_trunc('hour', fetched_at) AS TIMESTAMP) AS window_start, count(
 FROM outcomes WHERE fetched_at IS NOT NULL GROUP BY 1
 """
 
+LOAD_DATABASE = _with(LEDGER_CTE) + """,
+accepted AS (SELECT * FROM run_state WHERE dag_id IS NOT NULL AND source IS NOT NULL AND endpoint IS NOT NULL)
+SELECT p.id, p.run_id, p.endpoint, p.fetched_at, p.payload, r.status, r.records_fetched
+FROM raw_payloads p LEFT JOIN accepted r ON r.run_id = p.run_id
+WHERE p.run_id IS NULL OR r.run_id IS NOT NULL
+"""
+
 PREGAME_FEATURES = _with(TEAMS_CTE, GAMES_CTE, FINALS_CTE, standings_elements_cte()) + """,
 sides AS (
   SELECT DISTINCT game_id, season, game_date, unnest([home_team_id, away_team_id]) AS team_id
@@ -962,6 +969,7 @@ REFERENCE = {
     "stream_standings_snapshot": STREAM_STANDINGS_SNAPSHOT,
     "stream_fetch_failure_rate": STREAM_FETCH_FAILURE_RATE,
     "refresh_warehouse": REFRESH_WAREHOUSE,
+    "load_database": LOAD_DATABASE,
     "pregame_features": PREGAME_FEATURES,
     "game_stats_from_payloads": GAME_STATS_FROM_PAYLOADS,
     "plan_backfill": PLAN_BACKFILL,

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import glob
 import json
+import os
 from collections import Counter
+from decimal import Decimal
 
 import pandas as pd
 import pytest
@@ -16,7 +19,8 @@ from rinkhouse.plans import payloads as P
 from rinkhouse.plans import responses as RS
 from rinkhouse.plans import runs as RU
 from rinkhouse.plans import warehouse as W
-from rinkhouse.session import configure
+from rinkhouse.session import configure, work_root
+from rinkhouse.tables import INPUTS, STANDINGS_SNAPSHOT
 from tests import brute
 
 
@@ -267,3 +271,31 @@ def test_ledger_audit_and_close(spark, folder):
             assert closes[run_id].records_fetched == recount and closes[run_id].status == "success"
         else:
             assert run_id not in closes
+
+
+def test_documents_keep_their_exact_values(spark, tmp_path):
+    """Numbers and strings that no double or UTF-8 text holds, made up for the test."""
+    configure(spark)
+    bodies = ['{"a":"\\ud800"}', '{"a":1e400}', '{"a":' + "9" * 45 + "}", '{"a":0.12345678901234567890123}', '{"a":1.50}', '{"a":1,"a":2}', "﻿[null]"]
+    rows = [(k, 1, "/x", AS_OF, 200, b, None) for k, b in enumerate([*bodies, *bodies])]
+    spark.createDataFrame([*rows, rows[0]], INPUTS["api_responses"]).write.parquet(f"{tmp_path}/api_responses.parquet")
+
+    def exact(text):
+        return json.loads(text.removeprefix("﻿"), parse_float=Decimal, parse_int=Decimal)
+
+    want = {k: exact(r[5]) for k, r in enumerate(rows)}
+    parsed = RS.parse_payloads_job(spark, str(tmp_path)).collect()
+    assert {r.request_id: exact(r.payload) for r in parsed} == want and all(r.well_formed for r in parsed)
+    landed = I.land_payloads_job(spark, str(tmp_path), start=100).collect()
+    assert {r.request_id: exact(r.payload) for r in landed} == want
+    assert sorted(r.id for r in landed) == list(range(100, 100 + len(rows)))
+
+
+def test_backfilled_standings_are_part_of_the_history(spark, folder):
+    """Every backfilled row is in the stored history, which has one row for each season, team and day."""
+    build = W.WarehouseBuild(spark, folder)
+    fetched = {tuple(r)[1:4] for r in build.standings_snapshot().collect()}
+    backfilled = {tuple(r) for r in W.standings_backfill_job(spark, folder).collect()}
+    newest = max(glob.glob(f"{work_root(spark)}/rinkhouse/warehouse/*/standings_snapshot"), key=os.path.getmtime)
+    history = {tuple(r)[1:] for r in spark.read.schema(STANDINGS_SNAPSHOT.schema).parquet(newest).select(*STANDINGS_SNAPSHOT.names).collect()}
+    assert backfilled <= history and len(history) == len(fetched | {r[:3] for r in backfilled})
