@@ -161,6 +161,38 @@ def encode_words(data: np.ndarray, lengths: np.ndarray, ranks: Ranks) -> tuple[n
         runs[:] = [run for run in runs if len(run)]
         return r, (found[0] if len(found) == 1 else np.concatenate(found)) & 0xFFFFFFFF
 
+    def together(r: int, at: np.ndarray, later: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which places of a rank merge at once, and which wait.
+
+        Of places that overlap every other one merges, from the left.  If a merge makes a
+        pair of a lower rank, that pair goes first, so the places after it in the word wait.
+        """
+        number = np.arange(len(at))
+        overlaps = np.concatenate(([False], after[at[:-1]] == at[1:])) & later
+        merged = (number - np.maximum.accumulate(np.where(overlaps, 0, number))) % 2 == 0
+        several = later | np.append(later[1:], False)
+        some = np.flatnonzero(merged & several)
+        here, gone = at[some], after[at[some]]
+        lower = np.zeros(len(some), bool)
+        beyond = after[gone]
+        inside = np.flatnonzero(beyond < n)
+        inside = inside[word[beyond[inside]] == word[here[inside]]]
+        made = np.full(len(inside), r, token.dtype)
+        lower[inside] = ranks.rank_of(made, token[beyond[inside]]) < r
+        left = before[here]
+        inside = np.flatnonzero(left >= 0)
+        inside = inside[word[left[inside]] == word[here[inside]]]
+        joins = np.concatenate(([False], beyond[:-1] == here[1:]))  # its left neighbour has just merged as well
+        made = np.full(len(inside), r, token.dtype)
+        lower[inside] |= ranks.rank_of(np.where(joins[inside], r, token[left[inside]]), made) < r
+        if not lower.any():
+            return merged, np.zeros(len(at), bool)
+        low = np.zeros(len(at) + 1, np.int64)
+        low[some + 1] = lower
+        low = np.cumsum(low)[:-1]  # lower pairs made by earlier places, in this word since its first place
+        waits = low > low[np.maximum.accumulate(np.where(later, 0, number))]
+        return merged & ~waits, waits
+
     index(inner)
     while runs:
         r, at = lowest()
@@ -171,9 +203,10 @@ def encode_words(data: np.ndarray, lengths: np.ndarray, ranks: Ranks) -> tuple[n
             at = at[np.concatenate(([True], at[1:] != at[:-1]))]
         later = np.zeros(len(at), bool)
         np.equal(word[at[1:]], word[at[:-1]], out=later[1:])
-        if later.any():  # further places in a word wait: the first merge may make or break a lower pair
-            index(at[later])
-            at = at[~later]
+        if later.any():
+            merged, waits = together(r, at, later)
+            index(at[waits])
+            at = at[merged]
         gone = after[at]
         token[at] = r
         alive[gone] = False

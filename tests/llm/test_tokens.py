@@ -4,12 +4,14 @@ import base64
 import hashlib
 import os
 import random
+import time
 
+import numpy as np
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from rinkhouse.llm.byte_pairs import token_round_trip
+from rinkhouse.llm.byte_pairs import Ranks, encode_words, token_round_trip
 from rinkhouse.llm.token_counts import token_budget_report
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -50,3 +52,27 @@ def test_counts(spark, texts):
         n = len(encoded.ids)
         assert got[doc] == (len((text or "").encode()), n, n > 2048), text
     assert token_budget_report(spark, f"{folder}/none", file).count() == 0
+
+
+def test_long_repetitive_words_merge_like_the_library():
+    """Words in which one pair occurs many times, overlaps, or makes pairs of a lower rank when merged."""
+    content = open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb").read()
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, content.splitlines())}
+    library = tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(7)
+    short = [t for t in ranks if len(t) <= 8 and t.isascii()]
+    words = [rng.choice([b"=", b"ab", b"aab", b" ", b"00", b"in", b"the", "é".encode()]) * rng.randrange(1, 90) for _ in range(1500)]
+    words += [bytes(rng.choices(b"the an", k=rng.randrange(1, 60))) for _ in range(1500)]
+    words += [b"".join(rng.choices(short, k=rng.randrange(1, 12))) for _ in range(3000)]
+    words += [b"=" * 20_000, b"ab" * 20_000]
+    ids, offsets = encode_words(np.frombuffer(b"".join(words), np.uint8), np.array([len(w) for w in words]), Ranks(content))
+    for word, a, b in zip(words, offsets, offsets[1:], strict=False):
+        assert ids[a:b].tolist() == library.encode_ordinary(word.decode()), word[:60]
+
+
+def test_a_megabyte_of_one_sign_takes_seconds():
+    ranks = Ranks(open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb").read())
+    start = time.process_time()
+    for word in (b"=" * 1_000_000, b"ab" * 500_000):
+        encode_words(np.frombuffer(word, np.uint8), np.array([len(word)]), ranks)
+    assert time.process_time() - start < 30
