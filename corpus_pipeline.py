@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkhouse.llm.byte_pairs import codec
-from rinkhouse.llm.contamination import contamination_finder
+from rinkhouse.llm.contamination import Q, contamination_finder
 from rinkhouse.llm.language import UNKNOWN, language_detector
 from rinkhouse.llm.near_duplicates import near_duplicates
 from rinkhouse.llm.personal_data import personal_spans, redacted
@@ -61,8 +61,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item; one under 16 bytes, such as a single word, marks no document."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet").select(F.col("item_id").alias("id"), "text")
+    items = items.filter(F.octet_length("text") >= 2 * Q)
     return docs.filter(F.size(contamination_finder(items)("text")) == 0)
 
 
