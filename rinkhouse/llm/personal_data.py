@@ -12,6 +12,8 @@ Positions are code points from 0, the end exclusive.
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 
 #: Code points before and after a span that are searched for context words.
 CONTEXT = 40
+#: Code points in a piece of a text, and numbers in a block of a running sum.
+PIECE, BLOCK = 1024, 128
 
 
 @dataclass(frozen=True)
@@ -92,81 +96,115 @@ def _valid(kind: str, found: Column) -> Column:
     return _mod97(found) if kind == "iban" else F.lit(True)
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body names it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _pieces(text: Column) -> Column:
+    """The text in pieces of ``PIECE`` code points, so that a place deep in a long text is reached at once."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+
+
+def _between(pieces: Column, start: Column, end: Column) -> Column:
+    """The text from ``start`` to before ``end``."""
+    first = F.floor(start / PIECE).cast("int")
+    near = F.array_join(F.slice(pieces, first + 1, F.floor(end / PIECE).cast("int") - first + 1), "")
+    return F.when(start < end, F.substr(near, start - first * PIECE + 1, end - start)).otherwise("")
+
+
+def _before(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """For each whole number, all those before it joined, from 0.
+
+    Totals of blocks stand for what lies before a block, so many matches in one text cost little more than few.
+    """
+
+    def joined(some: Column) -> Column:
+        return F.aggregate(some, F.lit(0), join)
+
+    def within(block: Column, base: Column) -> Column:
+        return F.transform(block, lambda _, i: join(base, joined(F.slice(block, 1, i))))
+
+    def spread(blocks: Column, totals: Column) -> Column:
+        return F.flatten(F.transform(blocks, lambda block, k: _bound(joined(F.slice(totals, 1, k)), lambda base: within(block, base))))
+
+    def cut(values: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(BLOCK))
+        return F.transform(starts, lambda start: F.slice(values, start, BLOCK))
+
+    return _bound(_bound(values, cut), lambda blocks: _bound(F.transform(blocks, joined), lambda totals: spread(blocks, totals)))
+
+
 def _spans(text: Column, order: int, kind: Kind) -> Column:
-    """Confirmed spans of one kind.
+    """Confirmed spans (start, order, end) of one kind.
 
     Splitting at the pattern gives the text between its matches, so summing both
     lengths gives each match's place.
     """
-    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    parts = F.zip_with(
-        F.split(text, kind.pattern, -1),
-        found,
-        lambda before, match: F.struct(F.length(before).alias("gap"), match.alias("match")),
-    )
-    empty = F.array().cast("array<struct<start:int,end:int,match:string>>")
-
-    def place(seen: Column, part: Column) -> Column:
-        start = seen["at"] + part["gap"]
-        end = start + F.length(part["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), part["match"].alias("match"))
-        return F.struct(
-            F.coalesce(end, seen["at"]).alias("at"),
-            F.when(part["match"].isNull(), seen["spans"]).otherwise(F.array_append(seen["spans"], span)).alias("spans"),
-        )
-
-    placed = F.aggregate(
-        parts, F.struct(F.lit(0).alias("at"), empty.alias("spans")), place, lambda seen: seen["spans"]
-    )
 
-    def scored(span: Column) -> Column:
-        first = F.greatest(span["start"] - CONTEXT, F.lit(0))
-        near = F.concat_ws(
-            " ",
-            F.substr(text, first + 1, span["start"] - first),
-            F.substr(text, span["end"] + 1, F.lit(CONTEXT)),
-        )
-        boost = F.when(near.rlike(rf"(?i)\b(?:{kind.words})"), kind.boost).otherwise(0.0)
-        return F.struct(
-            span["start"].alias("start"),
-            F.lit(order).alias("order"),
-            span["end"].alias("end"),
-            F.lit(kind.name).alias("kind"),
-            (F.lit(kind.score) + boost).alias("score"),
-        )
-
-    return F.transform(F.filter(placed, lambda span: _valid(kind.name, span["match"])), scored)
+    def part(before: Column, match: Column) -> Column:
+        valid = match.isNotNull() & _valid(kind.name, match)
+        return F.struct(F.length(before).alias("gap"), F.coalesce(F.length(match), F.lit(0)).alias("size"), valid.alias("valid"))
+
+    def span(part: Column, at: Column) -> Column:
+        start = at + part["gap"]
+        return F.when(part["valid"], F.struct(start.alias("start"), F.lit(order).alias("order"), (start + part["size"]).alias("end")))
+
+    def placed(parts: Column) -> Column:
+        return F.zip_with(parts, _before(F.transform(parts, lambda p: p["gap"] + p["size"]), operator.add), span)
+
+    parts = F.zip_with(F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), part)
+    return F.array_compact(_bound(parts, placed))
+
+
+def _scored(spans: Column, pieces: Column) -> Column:
+    """The spans with their kind and score."""
+
+    def score(span: Column) -> Column:
+        before = _between(pieces, F.greatest(span["start"] - CONTEXT, F.lit(0)), span["start"])
+        near = F.concat_ws(" ", before, _between(pieces, span["end"], span["end"] + CONTEXT))
+        name, points = F.lit(None).cast("string"), F.lit(None).cast("double")
+        for order, kind in enumerate(KINDS):
+            own = span["order"] == order
+            name = F.when(own, kind.name).otherwise(name)
+            boost = F.when(near.rlike(rf"(?i)\b(?:{kind.words})"), kind.boost).otherwise(0.0)
+            points = F.when(own, F.lit(kind.score) + boost).otherwise(points)
+        return F.struct(span["start"], span["order"], span["end"], name.alias("kind"), points.alias("score"))
+
+    return F.transform(spans, score)
 
 
 def personal_spans(text: Column, min_score: float = 0.5) -> Column:
     """Array of (start, order, end, kind, score), by start and then in the order of ``KINDS``."""
     text = F.coalesce(text, F.lit(""))
-    none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string,score:double>>")
+    none = F.array().cast("array<struct<start:int,order:int,end:int>>")
     found = []
     for order, kind in enumerate(KINDS):
-        spans = _spans(text, order, kind)
-        if not kind.always:
-            spans = F.filter(spans, lambda s: s["score"] >= min_score)
         sign = {"email": text.contains("@"), "phone": text.contains("+")}.get(kind.name, text.rlike("[0-9]"))
-        found.append(F.when(sign, spans).otherwise(none))
-    return F.sort_array(F.concat(*found))
+        found.append(F.when(sign, _spans(text, order, kind)).otherwise(none))
+
+    def pieces(spans: Column) -> Column:
+        return F.when(F.size(spans) > 0, _pieces(text)).otherwise(F.array().cast("array<string>"))
+
+    scored = _bound(F.sort_array(F.concat(*found)), lambda spans: _bound(pieces(spans), lambda cut: _scored(spans, cut)))
+    always = [order for order, kind in enumerate(KINDS) if kind.always]
+    return F.filter(scored, lambda s: s["order"].isin(always) | (s["score"] >= min_score))
 
 
 def redacted(text: Column, spans: Column) -> Column:
     """The text with each span, or run of overlapping spans, replaced by its kind in brackets."""
 
-    def cut(seen: Column, span: Column) -> Column:
-        new = F.array(F.substr(text, seen["at"] + 1, span["start"] - seen["at"]), F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
-        return F.struct(
-            F.greatest(seen["at"], span["end"]).alias("at"),
-            F.when(span["start"] < seen["at"], seen["out"]).otherwise(F.concat(seen["out"], new)).alias("out"),
-        )
+    def rebuilt(pieces: Column, covered: Column) -> Column:
+        def cut(span: Column, at: Column) -> Column:
+            new = F.concat(_between(pieces, at, span["start"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.when(span["start"] >= at, new).otherwise("")
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    rebuilt = F.aggregate(
-        spans, start, cut, lambda seen: F.concat(F.array_join(seen["out"], ""), F.substr(text, seen["at"] + 1))
-    )
-    return F.when(F.size(spans) > 0, rebuilt).otherwise(text)
+        rest = F.substr(text, F.array_max(F.transform(spans, lambda s: s["end"])) + 1)
+        return F.concat(F.array_join(F.zip_with(spans, covered, cut), ""), rest)
+
+    covered = _before(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+    whole = _bound(_pieces(text), lambda pieces: _bound(covered, lambda ends: rebuilt(pieces, ends)))
+    return F.when(F.size(spans) > 0, whole).otherwise(text)
 
 
 def _listed(spans: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -84,3 +85,18 @@ def test_report_has_a_row_per_document(spark, tmp_path):
     assert rows == {(1, 1, 0, 0, 0, "email:0:5"), (2, 0, 0, 0, 0, "")}
     spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/none/documents.parquet")
     assert personal_data_report(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_many_matches_in_one_text(spark):
+    """A list of addresses, made up for the test, beside signs of two and four bytes."""
+    found = [f"é😀 name{i}@host.com" for i in range(20_000)]
+    text, want, at = "\n".join(found), [], 0
+    for one in found:
+        want.append((at + 3, at + len(one)))
+        at += len(one) + 1
+    start = time.monotonic()
+    row = spark.createDataFrame([(text,)], "text string").select("text", personal_spans(F.col("text")).alias("spans"))
+    got = row.select("spans", redacted(F.col("text"), F.col("spans")).alias("clean")).first()
+    assert [(s.start, s.end) for s in got.spans] == want
+    assert got.clean == "\n".join(["é😀 [EMAIL]"] * len(found))
+    assert time.monotonic() - start < 60
