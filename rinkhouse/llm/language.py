@@ -6,7 +6,11 @@ are the means over all of its bytes.  It is trained here, in numpy, by
 backpropagation through time on a bounded sample of labelled texts.
 
 A text that is null or has no letter is ``und`` with score 0, and so is every text
-if no labelled text exists.  Texts are read whole, whatever their length.
+if no labelled text exists.  Texts are read whole, whatever their length.  Repeated
+rows are judged one by one; of equally likely languages the first by name wins.
+
+Every label is learned, however rare.  Only the training sample is bounded: about
+``TEXTS_PER_LANGUAGE`` texts of each language, ``LETTERS_PER_TEXT`` letters from each.
 """
 
 from __future__ import annotations
@@ -24,8 +28,7 @@ UNKNOWN = "und"
 #: Labelled texts of each language that train the network, and the letters taken from each.
 TEXTS_PER_LANGUAGE = 600
 LETTERS_PER_TEXT = 1500
-#: Languages learned at most, the most frequent first.
-MOST_LANGUAGES = 200
+#: Segments read side by side, fewer when many languages make the probabilities large.
 UNITS, SEGMENT, LANES = 8, 128, 2048
 
 
@@ -137,13 +140,14 @@ def fit(texts: list[str], labels: list[str], steps: int = 500, seed: int = 1) ->
 def document_probabilities(column: pa.Array, net: Network) -> np.ndarray:
     """Mean probabilities (documents, languages) over all bytes of each text."""
     out = np.zeros((len(column), len(net.languages)))
+    width = max(1, LANES * 32 // max(32, len(net.languages)))
     for a, b, data, offsets in slices(column):
         length = np.diff(offsets)
         parts = -(-length // SEGMENT)
         row = np.repeat(np.arange(b - a), parts)
         start = offsets[row] + SEGMENT * (np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts))
         padded = np.append(data, np.full(SEGMENT, 32, np.uint8))
-        for lanes in np.array_split(np.arange(len(row)), -(-len(row) // LANES) or 1):
+        for lanes in np.array_split(np.arange(len(row)), -(-len(row) // width) or 1):
             if not len(lanes):
                 continue
             at = start[lanes] + np.arange(SEGMENT)[:, None]
@@ -158,7 +162,7 @@ def document_probabilities(column: pa.Array, net: Network) -> np.ndarray:
 def labelled_sample(labelled: DataFrame) -> tuple[list[str], list[str]]:
     """About ``TEXTS_PER_LANGUAGE`` excerpts of each language of (id, text, lang), chosen by a hash of the id."""
     labelled = labelled.filter("text is not null and lang is not null")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    counts = labelled.groupBy("lang").count().collect()
     if not counts:
         return [], []
     share = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], min(1.0, TEXTS_PER_LANGUAGE / r["count"]))))
@@ -177,7 +181,7 @@ def language_detector(labelled: DataFrame):
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     if not texts:
         return lambda text: unknown
-    net = fit(texts, labels)
+    net = fit(texts, labels, steps=max(500, 5 * len(set(labels))))
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def predict(text: pa.Array) -> pa.Array:

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from rinkhouse.llm.language import Network, language_report
+from rinkhouse.llm.language import Network, labelled_sample, language_report
 
 WORDS = {
     "en": "the of and with that this from which there would about other were their then these".split(),
@@ -50,3 +50,9 @@ def test_no_rows_and_no_labels(spark, tmp_path):
     for name, rows in (("none", []), ("bare", [(1, "the", None)])):
         spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/{name}/documents.parquet")
         assert [r.lang_pred for r in language_report(spark, f"{tmp_path}/{name}").collect()] == ["und"] * len(rows)
+
+
+def test_every_label_is_learned(spark):
+    rows = [(i, "word " * 9, f"l{i % 250}") for i in range(500)] + [(500, "rare", "only once")]
+    _, labels = labelled_sample(spark.createDataFrame(rows, "id long, text string, lang string"))
+    assert set(labels) == {lang for _, _, lang in rows}
