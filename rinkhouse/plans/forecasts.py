@@ -24,31 +24,25 @@ def team_form_before(games: DataFrame) -> DataFrame:
     Form is the win rate and mean goal difference over the team's last
     ``FORM_GAMES`` final results strictly before the game, within the season.
     """
-    results = team_results(games).select(
-        "team_id", "season", "game_date", "game_id",
-        (F.col("goals_for") > F.col("goals_against")).cast("int").alias("win"),
-        (F.col("goals_for") - F.col("goals_against")).alias("diff"),
-        F.lit(1).alias("is_result"),
+    order = Window.partitionBy("team_id", "season").orderBy("game_date", "game_id")
+    before, latest = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1 - FORM_GAMES, 0)
+    form = F.struct(
+        F.count("*").over(latest).cast("int").alias("n"),
+        F.sum((F.col("goals_for") > F.col("goals_against")).cast("int")).over(latest).alias("wins"),
+        F.sum(F.col("goals_for") - F.col("goals_against")).over(latest).alias("diff"),
     )
+    results = team_results(games).filter("game_date is not null and season is not null").select("team_id", "game_id", form.alias("form"))
     dated = games.filter(F.col("game_date").isNotNull() & F.col("season").isNotNull())
     sides = dated.select(
         "game_id", "season", "game_date", F.explode(F.array("home_team_id", "away_team_id")).alias("team_id")
     ).filter(F.col("team_id").isNotNull()).distinct()
-    appearances = sides.join(results.select("team_id", "game_id", "win", "diff", "is_result"), ["team_id", "game_id"], "left")
-    recent = Window.partitionBy("team_id", "season").orderBy("game_date", "game_id").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    hist = F.collect_list(F.when(F.col("is_result") == 1, F.struct("win", "diff"))).over(recent)
-    last = F.slice(hist, F.greatest(F.size(hist) - FORM_GAMES + 1, F.lit(1)), FORM_GAMES)
-    n = F.size(last)
-    wins = F.aggregate(last, F.lit(0), lambda acc, s: acc + s["win"])
-    diff = F.aggregate(last, F.lit(0), lambda acc, s: acc + s["diff"])
+    appearances = sides.join(results, ["team_id", "game_id"], "left")
     return appearances.select(
         "team_id",
         "game_id",
-        n.alias("form_games"),
-        F.when(n > 0, wins / n).otherwise(F.lit(0.5)).alias("win_rate"),
-        F.when(n > 0, diff / n).otherwise(F.lit(0.0)).alias("goal_diff"),
+        F.coalesce(F.last("form.n", ignorenulls=True).over(before), F.lit(0)).alias("form_games"),
+        F.coalesce(F.last(F.col("form.wins") / F.col("form.n"), ignorenulls=True).over(before), F.lit(0.5)).alias("win_rate"),
+        F.coalesce(F.last(F.col("form.diff") / F.col("form.n"), ignorenulls=True).over(before), F.lit(0.0)).alias("goal_diff"),
     )
 
 
@@ -67,27 +61,28 @@ def game_features(games: DataFrame) -> DataFrame:
 
 
 def game_outcome_model(games: DataFrame) -> DataFrame:
-    """Home-win probability for every scheduled game, from a model trained on final games."""
+    """Home-win probability for every scheduled game, from a model trained on final games.
+
+    It is null where a game lacks its date, its season or one of two different teams, and
+    everywhere if no final game has a winner to learn from.
+    """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
     feats = game_features(games)
-    status = F.lower(F.trim(F.col("status")))
-    finals = final_games(games).select("game_id").withColumn("_final", F.lit(True))
-    labelled = feats.join(finals, "game_id", "left")
-    train = labelled.filter(F.col("_final") & (F.col("home_score") != F.col("away_score"))).withColumn(
+    scheduled = F.lower(F.trim(F.col("status"))) == "scheduled"
+    train = feats.join(final_games(games).select("game_id"), "game_id", "left_semi").filter("home_score <> away_score").withColumn(
         "label", (F.col("home_score") > F.col("away_score")).cast("double")
     )
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    model = LogisticRegression(maxIter=50, regParam=0.01).fit(assembler.transform(train))
-    todo = labelled.filter(status == "scheduled")
-    scored = model.transform(assembler.transform(todo))
-    return scored.select(
-        "game_id", "season", "game_date", "home_team_id", "away_team_id",
-        *FEATURES,
-        F.element_at(vector_to_array(F.col("probability")), 2).alias("home_win_probability"),
-    )
+    todo, chance = feats.filter(scheduled), F.lit(None).cast("double")
+    if not train.isEmpty():
+        assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+        model = LogisticRegression(maxIter=50, regParam=0.01).fit(assembler.transform(train))
+        todo, chance = model.transform(assembler.transform(todo)), F.element_at(vector_to_array(F.col("probability")), 2)
+    scored = todo.select("game_id", *FEATURES, chance.alias("home_win_probability"))
+    listed = games.filter(scheduled).select("game_id", "season", "game_date", "home_team_id", "away_team_id")
+    return listed.join(scored, "game_id", "left")
 
 
 PRIOR_GAMES = 10

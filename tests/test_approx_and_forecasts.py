@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import random
+from collections import Counter, defaultdict
+from datetime import date, timedelta
 
 from rinkhouse.plans import forecasts as FC
 from rinkhouse.plans import payloads as P
@@ -65,14 +67,50 @@ def test_game_outcome_probabilities(spark, sf001):
     wb = WarehouseBuild(spark, sf001)
     games = wb.games()
     out = FC.game_outcome_model(games).collect()
-    scheduled = [
-        g for g in games.collect()
-        if (g.status or "").strip().lower() == "scheduled" and g.game_date and g.season
-        and g.away_team_id is not None and g.home_team_id != g.away_team_id
-    ]
+    scheduled = [g for g in games.collect() if (g.status or "").strip().lower() == "scheduled"]
     assert Counter(r.game_id for r in out) == Counter(g.game_id for g in scheduled)
-    assert all(0.0 <= r.home_win_probability <= 1.0 for r in out)
-    assert all(0.0 <= r.home_win_rate <= 1.0 and 0 <= r.home_games <= FC.FORM_GAMES for r in out)
+    whole = {
+        g.game_id for g in scheduled
+        if g.game_date and g.season and g.away_team_id is not None and g.home_team_id not in (None, g.away_team_id)
+    }
+    told = [r for r in out if r.home_win_probability is not None]
+    assert {r.game_id for r in told} == whole and all(0.0 <= r.home_win_probability <= 1.0 for r in told)
+    assert all(0.0 <= r.home_win_rate <= 1.0 and 0 <= r.home_games <= FC.FORM_GAMES for r in told)
+
+
+def test_team_form_equals_a_replay(spark):
+    """Results of four teams over two seasons, made up for the test."""
+    rng, rows = random.Random(3), []
+    for i in range(200):
+        home, away = rng.sample(range(4), 2)
+        day = date(2020, 1, 1) + timedelta(days=rng.randrange(90))
+        status = rng.choice(["Final", "Final", "Final", "Scheduled"])
+        rows.append((i, rng.choice(["19", "20"]), rng.choice([day, day, day, None]), home, away, rng.randrange(6), rng.randrange(6), status))
+    games = spark.createDataFrame(
+        rows, "game_id int, season string, game_date date, home_team_id int, away_team_id int, home_score int, away_score int, status string"
+    )
+    final = {r.game_id for r in FC.final_games(games).collect()}
+    rows = sorted((g for g in games.collect() if g.game_date and g.season), key=lambda g: (g.game_date, g.game_id))
+    past, want = defaultdict(list), {}
+    for g in rows:
+        for team, sign in {g.home_team_id: 1, g.away_team_id: -1}.items():
+            last = past[team, g.season][-FC.FORM_GAMES :]
+            want[team, g.game_id] = (len(last), sum(d > 0 for d in last) / len(last) if last else 0.5)
+            if g.game_id in final:
+                past[team, g.season].append(sign * (g.home_score - g.away_score))
+    got = FC.team_form_before(games).collect()
+    assert len(got) > 100
+    for r in got:
+        n, rate = want[r.team_id, r.game_id]
+        assert r.form_games == n and abs(r.win_rate - rate) < 1e-9
+
+
+def test_game_outcomes_without_results(spark, sf001):
+    games = WarehouseBuild(spark, sf001).games()
+    assert FC.game_outcome_model(games.limit(0)).count() == 0
+    ahead = games.filter("lower(trim(status)) = 'scheduled'")
+    out = FC.game_outcome_model(ahead).collect()
+    assert len(out) == ahead.count() and {r.home_win_probability for r in out} <= {None}
 
 
 def test_points_forecast_is_rate_times_games_left(spark, sf001):
