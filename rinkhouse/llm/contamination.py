@@ -281,7 +281,7 @@ def _finder(shared):
         whole = pa.struct([(name, pa.int64()) for name in ("item_id", "start", "end", "edits")])
         return pa.array(out, pa.list_(whole))
 
-    return find
+    return find.asNondeterministic()  # else a filter on what is found searches the texts twice
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
