@@ -73,8 +73,10 @@ def outcomes(responses: DataFrame) -> DataFrame:
     """Each response once with its outcome.
 
     Bodies are checked where they are read; only the outcomes are compared to remove copies.
+    Responses that carry their outcome already are not checked again.
     """
-    return distinct_responses(classify(responses).drop("doc", "body"))
+    checked = responses if "failure" in responses.columns else classify(responses)
+    return distinct_responses(checked.drop("doc", "body"))
 
 
 def error_text(failure, status, error):

@@ -1,7 +1,8 @@
 """The whole daily job: fetch every planned request, store the responses, log a run and land the payload for each.
 
 Responses are stored before anything reads them, so no result is fetched again because
-a later step needs it.  The store is also the log of what has been fetched: requests go
+a later step needs it.  Each is checked while it is stored and carries its outcome, so
+neither the retries nor the load parse it for that again.  The store is also the log of what has been fetched: requests go
 out in waves, each wave is one write, and a job that starts again skips the waves it
 finds.  Only a wave that was under way at the stop, or a task that Spark repeats, asks
 for a response twice.
@@ -14,6 +15,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rinkhouse.clock import AS_OF
 from rinkhouse.operators.responses import classify
@@ -26,6 +28,16 @@ from rinkhouse.tables import API_RESPONSES
 #: Requests in one wave.
 WAVE = 1_000_000
 
+#: A stored response: the row of ``api_responses`` with its outcome, as ``classify`` decides it.
+CHECKED = T.StructType(
+    [
+        *API_RESPONSES.fields,
+        T.StructField("well_formed", T.BooleanType()),
+        T.StructField("records", T.IntegerType()),
+        T.StructField("failure", T.StringType()),
+    ]
+)
+
 #: Answers each request (request_id, endpoint, params) once, as rows of ``api_responses``; the number is the attempt.
 Fetch = Callable[[DataFrame, int], DataFrame]
 
@@ -38,6 +50,7 @@ def over_http(base_url: str, **options) -> Fetch:
 def fetch_responses(requests: DataFrame, fetch: Fetch, store: str, retries: int = 1, wave: int = WAVE) -> DataFrame:
     """Fetch every request into ``store``, once more if there was no good answer; returns each request's last response.
 
+    The responses come with their outcome: ``well_formed``, ``records`` and ``failure``.
     A request is repeated after an HTTP error, no response or a body that is not JSON.
     ``request_id`` is unique, and ``requests`` has to be the same when the job starts again.
     """
@@ -52,14 +65,14 @@ def fetch_responses(requests: DataFrame, fetch: Fetch, store: str, retries: int
                 continue
             due = planned.filter(F.pmod(F.xxhash64("request_id"), F.lit(waves)) == k)
             if attempt > 1:
-                before = read_batch(spark, store, API_RESPONSES, f"{attempt - 1:02d}-{k:06d}")
-                failed = classify(before).filter(F.col("failure").isin("http_error", "malformed"))
+                before = read_batch(spark, store, CHECKED, f"{attempt - 1:02d}-{k:06d}")
+                failed = before.filter(F.col("failure").isin("http_error", "malformed"))
                 due = due.join(failed.select("request_id"), "request_id", "left_semi")
             answers = fetch(due, attempt).withColumn("attempt", F.lit(attempt)).select(*API_RESPONSES.names)
-            append_batch(answers, store, name)
-    stored = read_batches(spark, store, API_RESPONSES)
+            append_batch(classify(answers).select(*CHECKED.names), store, name)
+    stored = read_batches(spark, store, CHECKED)
     repeated = stored.filter("attempt > 1").select("request_id", (F.col("attempt") - 1).alias("attempt"))
-    return stored.join(repeated, ["request_id", "attempt"], "left_anti").select(*API_RESPONSES.names)
+    return stored.join(repeated, ["request_id", "attempt"], "left_anti").select(*CHECKED.names)
 
 
 def fetch_and_load(
@@ -70,7 +83,7 @@ def fetch_and_load(
     The last response of a request decides its run.  Starting the same batch again
     fetches what is missing and changes no table.
     """
-    last = fetch_responses(requests, fetch, f"{warehouse.root}/api_responses/{batch_id}", retries, wave)
+    last = fetch_responses(requests, fetch, f"{warehouse.root}/checked_responses/{batch_id}", retries, wave)
     report = daily_ingestion(last, warehouse, batch_id, now=now)
     return report.join(last.select("request_id", "http_status"), "request_id").select(
         "request_id",

@@ -31,7 +31,7 @@ from rinkhouse.operators import ledger as L
 from rinkhouse.operators.ids import assign_serials
 from rinkhouse.operators.payloads import latest_payload
 from rinkhouse.operators.responses import distinct_responses, error_text, outcomes
-from rinkhouse.session import configure, new_location
+from rinkhouse.session import configure, materialize, new_location
 from rinkhouse.sources.files import FeedTables
 from rinkhouse.sources.storage import append_batch, read_batch, read_batches
 from rinkhouse.tables import RUN_EVENTS
@@ -173,7 +173,8 @@ def daily_ingestion(
     run_start = before[0] or _max_id(earlier_events, "run_id") + 1
     payload_start = before[1] or max(_max_id(earlier_payloads, "id") + 1, start)
 
-    checked = outcomes(responses).withColumn("order_at", F.coalesce("fetched_at", ts_literal(now)))
+    # Stored, because ordering reads its input twice: once to find the ranges, once to deal the rows.
+    checked = materialize(outcomes(responses)).withColumn("order_at", F.coalesce("fetched_at", ts_literal(now)))
     report = report_of(identify(checked, run_start, payload_start))
     append_batch(report, warehouse.outcomes, batch_id)
     report = read_batch(spark, warehouse.outcomes, OUTCOME_SCHEMA, batch_id)

@@ -9,6 +9,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from rinkhouse.operators.responses import outcomes
 from rinkhouse.plans.fetching import fetch_and_load, fetch_responses, over_http
 from rinkhouse.plans.ingestion import Warehouse, ingestion_runs, landed_payloads
 from rinkhouse.sources.fetch import TransportError, UrllibTransport
@@ -91,6 +92,23 @@ def test_a_restart_repeats_no_get(spark, tmp_path):
     assert set(gets(log).values()) == {1} and len(gets(log)) == 40
 
 
+def test_bodies_are_parsed_once_for_retries_and_load(spark, tmp_path, capsys):
+    requests = spark.createDataFrame([(i, f"/{i}", None, None) for i in range(4)], REQUESTS)
+
+    def broken(due, attempt):  # answers made up for the test: request 0 gets half a document
+        due.explain()
+        body = F.when(F.col("request_id") == 0, '{"standings":[1,').otherwise('{"standings":[1,2]}')
+        return due.select("request_id", "endpoint", F.lit(200).alias("http_status"), body.alias("body")).selectExpr(
+            "*", "timestamp_ntz'2024-01-01' AS fetched_at", "CAST(NULL AS STRING) AS error"
+        )
+
+    last = fetch_responses(requests, broken, f"{tmp_path}/store")
+    outcomes(last).explain()
+    assert "parseJson" not in capsys.readouterr().out
+    got = {(r.request_id, r.attempt, r.records, r.failure) for r in outcomes(last).collect()}
+    assert got == {(0, 2, None, "malformed"), (1, 1, 2, None), (2, 1, 2, None), (3, 1, 2, None)}
+
+
 def test_no_requests(spark, tmp_path):
     requests = spark.createDataFrame([], REQUESTS)
     assert fetch_and_load(requests, over_http(BASE), Warehouse(f"{tmp_path}/w"), "day").count() == 0
